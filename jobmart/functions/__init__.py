@@ -1,6 +1,6 @@
 """Column cleansers: each takes and returns a Spark ``Column``."""
 
-from .dates import expand_two_digit_year, iso_date, parse_post_date, parse_post_date_lenient
+from .dates import expand_two_digit_year, is_date_placeholder, iso_date, parse_post_date, parse_post_date_lenient
 from .lists import clean_token, clean_tokens, skill_tokens
 from .money import amount_text, detect_currency, detect_period, parse_amounts
 from .numbers import split_range, to_number
@@ -26,6 +26,7 @@ __all__ = [
     "detect_period",
     "expand",
     "expand_two_digit_year",
+    "is_date_placeholder",
     "iso_date",
     "normalized_name",
     "null_if_in",

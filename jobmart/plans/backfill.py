@@ -155,3 +155,29 @@ def feed_runs(d: Deliveries, entity: Entity, upto: dt.date | None = None) -> lis
     """Run dates of an entity loaded on its own: its feed's delivery dates."""
     dates = d.dates([entity.feed.name])
     return [x for x in dates if upto is None or x <= upto]
+
+
+class Snapshot:
+    """The layer tables after every delivery, as DataFrames computed in one pass.
+
+    Each entity runs on its own feed's delivery dates. Nothing is written;
+    reports read these states directly.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, label: str = ""):
+        self.spark = spark
+        self.d = Deliveries.from_dir(spark, root, label)
+
+    def feed(self, name: str) -> DataFrame:
+        return self.d.feeds[name]
+
+    def raw(self, entity: str) -> DataFrame:
+        return raw_state(self.d, ENTITIES[entity])
+
+    def processed(self, entity: str) -> DataFrame:
+        e = ENTITIES[entity]
+        return processed_state(self.d, e, feed_runs(self.d, e))
+
+    def dimension(self, entity: str) -> DataFrame:
+        e = ENTITIES[entity]
+        return dimension_state(self.d, e, feed_runs(self.d, e))

@@ -9,6 +9,8 @@ always starts from raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ INDUSTRY_PLACEHOLDERS = ("n/a", "###", "?")
 DESCRIPTION_NOISE = ("🎉", "apply", "&128512;")
 
 
-def cleanse_companies(raw: DataFrame) -> DataFrame:
+def cleanse_companies(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     size = null_if_in(F.col("size_band"), SIZE_PLACEHOLDERS, trim=True)
     low, high = split_range(size, "int")
     name = null_if_in(title_case(F.trim(F.col("comp_name"))), NAME_PLACEHOLDERS, ignore_case=True)
@@ -64,12 +66,13 @@ def cleanse_companies(raw: DataFrame) -> DataFrame:
         low.alias("company_min_size"),
         high.alias("company_max_size"),
         *LINEAGE,
+        *carry,
     )
 
 
-def cleanse_descriptions(raw: DataFrame) -> DataFrame:
+def cleanse_descriptions(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     text = remove_tokens(strip_markup(F.col("body")), DESCRIPTION_NOISE)
-    return raw.select(F.col("job_no").alias("job_id"), text.alias("description_text"), *LINEAGE)
+    return raw.select(F.col("job_no").alias("job_id"), text.alias("description_text"), *LINEAGE, *carry)
 
 
 def corrected_titles(df: DataFrame, title_col: str, fixes: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
@@ -86,7 +89,7 @@ def corrected_titles(df: DataFrame, title_col: str, fixes: DataFrame, max_broadc
     return joined.withColumn(title_col, F.coalesce(F.col("_right"), F.col(title_col))).drop("_wrong", "_right")
 
 
-def cleanse_jobs(raw: DataFrame, fixes: DataFrame) -> DataFrame:
+def cleanse_jobs(raw: DataFrame, fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     df = raw.select(
         F.col("job_no").alias("job_id"),
         title_case(F.col("title"), trim=True).alias("job_title"),
@@ -95,17 +98,19 @@ def cleanse_jobs(raw: DataFrame, fixes: DataFrame) -> DataFrame:
         F.col("sal_no").alias("salary_id"),
         iso_date(parse_post_date(F.col("posted"))).alias("post_date"),
         *LINEAGE,
+        *carry,
     )
-    return move_last(corrected_titles(df, "job_title", fixes), LINEAGE)
+    return move_last(corrected_titles(df, "job_title", fixes), [*LINEAGE, *carry])
 
 
-def cleanse_locations(raw: DataFrame) -> DataFrame:
+def cleanse_locations(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     df = raw.select(
         F.col("loc_no").alias("location_id"),
         F.col("city").alias("city_name"),
         F.col("area").alias("region"),
         F.col("ctry").alias("country"),
         *LINEAGE,
+        *carry,
     )
     return apply_location_rules(df)
 
@@ -139,12 +144,16 @@ def cleanse_skills(raw: DataFrame) -> DataFrame:
     ).select("job_id", "skills_array", F.explode("skills_array").alias("skill"), *LINEAGE)
 
 
-def cleanse(entity_name: str, raw: DataFrame, fixes: DataFrame | None = None) -> DataFrame:
-    """Dispatch to the entity's cleanser."""
+def cleanse(entity_name: str, raw: DataFrame, fixes: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Dispatch to the entity's cleanser; ``carry`` names extra columns to keep at the end."""
     if entity_name == "jobs":
         if fixes is None:
             raise ValueError("jobs need the title correction dictionary")
-        return cleanse_jobs(raw, fixes)
+        return cleanse_jobs(raw, fixes, carry)
+    if carry:
+        return {"companies": cleanse_companies, "descriptions": cleanse_descriptions, "locations": cleanse_locations}[
+            entity_name
+        ](raw, carry)
     return {
         "companies": cleanse_companies,
         "descriptions": cleanse_descriptions,

@@ -35,6 +35,7 @@ from .cleanse import cleanse
 from .entities import ENTITIES, INGESTION_DATE, LAST_UPDATED, PROCESSED_DATE, Entity
 
 PARTITION_COLUMN = {"bronze": INGESTION_DATE, "silver": PROCESSED_DATE, "gold": LAST_UPDATED}
+LAYER_ORDER = ("bronze", "silver", "gold")
 
 StepHook = Callable[[str, str], None]
 
@@ -89,12 +90,15 @@ class LayerLoader:
         deliveries: B.Deliveries,
         entities: Sequence[str] | None = None,
         on_step: StepHook | None = None,
+        through: str = "gold",
     ):
         self.spark = spark
         self.layout = layout
         self.d = deliveries
         self.entities = [ENTITIES[n] for n in (entities or list(ENTITIES))]
         self.on_step = on_step
+        # Layers to maintain, from bronze up to and including ``through``.
+        self.layers = LAYER_ORDER[: LAYER_ORDER.index(through) + 1]
         create_layers(spark, layout)
 
     # -- helpers
@@ -106,7 +110,7 @@ class LayerLoader:
         return read_table(self.spark, self.path(entity, layer))
 
     def tables(self) -> list[tuple[str, str, Entity]]:
-        return [(layer, table_of(e, layer), e) for layer in ("bronze", "silver", "gold") for e in self.entities]
+        return [(layer, table_of(e, layer), e) for layer in self.layers for e in self.entities]
 
     def run_dates(self) -> list[dt.date]:
         return self.d.dates([e.feed.name for e in self.entities])
@@ -134,11 +138,15 @@ class LayerLoader:
         for e in self.entities:
             delivery = self.d.feed(e).filter(F.col(FILE_DATE) == F.lit(file_date))
             self._store(e, "bronze", raw_upsert(self.read(e, "bronze"), delivery, e, self.d.label))
+        if "silver" not in self.layers:
+            return
         for e in self.entities:
             raw = self.read(e, "bronze")
             if raw is None:
                 continue
             self._store(e, "silver", processed_refresh(self.read(e, "silver"), raw, e, self.d.fixes, run_date))
+        if "gold" not in self.layers:
+            return
         for e in self.entities:
             processed = self.read(e, "silver")
             if processed is None:
@@ -155,11 +163,13 @@ class LayerLoader:
             return runs
         for e in self.entities:
             self._store(e, "bronze", B.raw_state(self.d, e, upto))
-        for e in self.entities:
-            self._store(e, "silver", B.processed_state(self.d, e, runs, upto))
-        for e in self.entities:
-            processed = self.read(e, "silver")
-            self._store(e, "gold", B.dimension_state(self.d, e, runs, upto, processed=processed))
+        if "silver" in self.layers:
+            for e in self.entities:
+                self._store(e, "silver", B.processed_state(self.d, e, runs, upto))
+        if "gold" in self.layers:
+            for e in self.entities:
+                processed = self.read(e, "silver")
+                self._store(e, "gold", B.dimension_state(self.d, e, runs, upto, processed=processed))
         return runs
 
     def load_all(self) -> list[dt.date]:

@@ -64,9 +64,39 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, root: str, feed: FeedSchema) -> DataFrame:
-    """All deliveries of a feed stored as one Parquet table, typed by its declared schema."""
+class FeedSchemaError(ValueError):
+    """A delivered feed does not match its declared schema; its load must not start."""
+
+
+def schema_report(delivered: DataFrame, feed: FeedSchema) -> list[tuple]:
+    """(feed, column, declared type, found type, ok) for every declared or delivered column."""
+    found = {f.name: f.dataType.simpleString() for f in delivered.schema.fields if f.name != FILE_DATE}
+    rows = []
+    for name, declared in feed.columns:
+        got = found.get(name)
+        rows.append((feed.name, name, declared, got, got == declared))
+    for name, got in found.items():
+        if name not in dict(feed.columns):
+            rows.append((feed.name, name, None, got, False))
+    return rows
+
+
+def check_feed(delivered: DataFrame, feed: FeedSchema) -> None:
+    """Raise ``FeedSchemaError`` when a declared column is missing, mistyped or extra."""
+    bad = [r for r in schema_report(delivered, feed) if not r[4]]
+    if bad:
+        raise FeedSchemaError(f"{feed.name}: {bad}")
+
+
+def read_feed(spark: SparkSession, root: str, feed: FeedSchema, validate: bool = True) -> DataFrame:
+    """All deliveries of a feed stored as one Parquet table, typed by its declared schema.
+
+    With ``validate`` a feed whose delivered columns differ from the declared
+    ones raises ``FeedSchemaError`` before anything is loaded.
+    """
     df = spark.read.parquet(table_path(root, feed.name))
+    if validate:
+        check_feed(df, feed)
     cols = [F.col(n).cast(t).alias(n) for n, t in feed.columns]
     return df.select(*cols, F.col(FILE_DATE).cast("date").alias(FILE_DATE))
 
