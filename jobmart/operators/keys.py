@@ -48,10 +48,13 @@ def assign_keys(
     source: DataFrame,
     keys: Sequence[str],
     surrogate: str,
+    issued: int = 0,
 ) -> DataFrame:
     """Give every ``source`` row a surrogate key, keeping those ``existing`` already holds.
 
-    Returns ``source`` with ``surrogate`` as its first column.
+    New keys start above both the existing maximum and ``issued``, the
+    highest key ever handed out (rows may have left the dimension since), so
+    no key is used twice. Returns ``source`` with ``surrogate`` first.
     """
     rest = [c for c in source.columns if c not in keys]
     src = with_occurrence(source, keys, rest)
@@ -59,7 +62,7 @@ def assign_keys(
     old = suffixed(old, [*keys, OCC], "_o")
     cond = null_safe_match(src, old, [*keys, OCC], [f"{k}_o" for k in [*keys, OCC]])
     matched = src.join(old, cond, "left").select(*src.columns, surrogate)
-    start = next_key(existing, surrogate)
+    start = max(next_key(existing, surrogate), issued + 1)
     known = matched.filter(F.col(surrogate).isNotNull())
     fresh = matched.filter(F.col(surrogate).isNull()).drop(surrogate)
     fresh = exclusive_running_sum(fresh, [*_asc(keys), F.col(OCC)], F.lit(1), surrogate).withColumn(
@@ -90,6 +93,44 @@ def keys_from_history(
     keys for the slots whose count grew, in (load, natural key, slot) order, and
     a slot keeps its key until the count drops below it.
     """
+    ch = _grants(changes, parent_runs, keys, parent_keys, run, count)
+    ch = exclusive_running_sum(ch, [F.col(run).asc(), *_asc(keys)], F.col("_grant"), "_before")
+    slots = ch.filter(F.col("_hi") > F.col("_prev_eff")).select(
+        *keys,
+        F.explode(F.sequence(F.col("_prev_eff") + 1, F.col("_hi"))).alias(OCC),
+        "_before",
+        "_prev_eff",
+    )
+    slots = slots.withColumn(surrogate, F.col("_before") + F.col(OCC) - F.col("_prev_eff") + F.lit(first_key - 1))
+    slots = suffixed(slots.select(*keys, OCC, surrogate), [*keys, OCC], "_s")
+    rest = [c for c in final_rows.columns if c not in keys]
+    rows = with_occurrence(final_rows, keys, rest)
+    cond = null_safe_match(rows, slots, [*keys, OCC], [f"{k}_s" for k in [*keys, OCC]])
+    return rows.join(slots, cond, "left").select(surrogate, *final_rows.columns)
+
+
+def issued_from_history(
+    changes: DataFrame,
+    parent_runs: DataFrame,
+    keys: Sequence[str],
+    parent_keys: Sequence[str],
+    run: str = "run",
+    count: str = "n",
+) -> int:
+    """How many keys the sequence of loads handed out in total (the highest key issued)."""
+    total = _grants(changes, parent_runs, keys, parent_keys, run, count).agg(F.sum("_grant")).first()[0]
+    return int(total or 0)
+
+
+def _grants(
+    changes: DataFrame,
+    parent_runs: DataFrame,
+    keys: Sequence[str],
+    parent_keys: Sequence[str],
+    run: str,
+    count: str,
+) -> DataFrame:
+    """Per natural key and load: slots before (``_prev_eff``), new keys (``_grant``), surviving top slot (``_hi``)."""
     pk = list(parent_keys)
     pw = Window.partitionBy(*[F.col(f"`{k}`") for k in pk])
     pr = (
@@ -116,17 +157,4 @@ def keys_from_history(
         .withColumn("_suffix_min", F.min(count).over(ksuffix))
     )
     in_final = (F.col("_max_ord") == F.col("_last_ord")) & (F.col("_island") == F.col("_last_island"))
-    ch = ch.withColumn("_hi", F.when(in_final, F.col("_suffix_min")).otherwise(F.lit(0)))
-    ch = exclusive_running_sum(ch, [F.col(run).asc(), *_asc(keys)], F.col("_grant"), "_before")
-    slots = ch.filter(F.col("_hi") > F.col("_prev_eff")).select(
-        *keys,
-        F.explode(F.sequence(F.col("_prev_eff") + 1, F.col("_hi"))).alias(OCC),
-        "_before",
-        "_prev_eff",
-    )
-    slots = slots.withColumn(surrogate, F.col("_before") + F.col(OCC) - F.col("_prev_eff") + F.lit(first_key - 1))
-    slots = suffixed(slots.select(*keys, OCC, surrogate), [*keys, OCC], "_s")
-    rest = [c for c in final_rows.columns if c not in keys]
-    rows = with_occurrence(final_rows, keys, rest)
-    cond = null_safe_match(rows, slots, [*keys, OCC], [f"{k}_s" for k in [*keys, OCC]])
-    return rows.join(slots, cond, "left").select(surrogate, *final_rows.columns)
+    return ch.withColumn("_hi", F.when(in_final, F.col("_suffix_min")).otherwise(F.lit(0)))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.frames import null_safe_match, suffixed
-from ..operators.keys import keys_from_history
+from ..operators.keys import issued_from_history, keys_from_history
 from ..operators.merge import latest_rows_per_key
 from ..sources.feeds import FEEDS, FILE_DATE, read_feed, read_title_fixes
 from . import cleanse as C
@@ -151,6 +151,12 @@ def dimension_state(
     return keyed.withColumn(LAST_UPDATED, F.lit(runs[-1]))
 
 
+def issued_keys(d: Deliveries, entity: Entity, upto: dt.date | None = None) -> int:
+    """The highest surrogate key the dimension loads up to ``upto`` handed out."""
+    changes, parents = _history(d, entity, upto)
+    return issued_from_history(changes, parents, list(entity.natural_key), list(entity.replace_key))
+
+
 def feed_runs(d: Deliveries, entity: Entity, upto: dt.date | None = None) -> list[dt.date]:
     """Run dates of an entity loaded on its own: its feed's delivery dates."""
     dates = d.dates([entity.feed.name])

@@ -21,6 +21,7 @@ deliveries in one pass, which equal loading them one by one.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,24 @@ from pyspark.sql import functions as F
 from ..operators.keys import assign_keys
 from ..operators.merge import replace_children, scd1
 from ..sources.feeds import FILE_DATE
-from ..sources.tables import Layout, create_layers, read_table, recover_table, register_table, rewrite_table
+from ..sources.tables import (
+    Layout,
+    create_layers,
+    read_table,
+    read_text,
+    recover_table,
+    register_table,
+    rewrite_table,
+    write_text,
+)
 from . import backfill as B
 from .cleanse import cleanse
 from .entities import ENTITIES, INGESTION_DATE, LAST_UPDATED, PROCESSED_DATE, Entity
 
 PARTITION_COLUMN = {"bronze": INGESTION_DATE, "silver": PROCESSED_DATE, "gold": LAST_UPDATED}
 LAYER_ORDER = ("bronze", "silver", "gold")
+# Per dimension, the highest surrogate key ever issued, kept in this folder of the gold layer.
+ISSUED_DIR = "_issued"
 
 StepHook = Callable[[str, str], None]
 
@@ -66,11 +78,16 @@ def processed_refresh(
     return scd1(processed, src, list(entity.natural_key))
 
 
-def dimension_refresh(dim: DataFrame | None, processed: DataFrame, entity: Entity, run_date: dt.date) -> DataFrame:
-    """The dimension after keying the whole processed table and upserting it."""
+def dimension_refresh(
+    dim: DataFrame | None, processed: DataFrame, entity: Entity, run_date: dt.date, issued: int = 0
+) -> DataFrame:
+    """The dimension after keying the whole processed table and upserting it.
+
+    ``issued`` is the highest key handed out so far; new keys start above it.
+    """
     keys = list(entity.natural_key)
     existing = dim if dim is not None else processed.select(F.lit(None).cast("long").alias(entity.surrogate), *keys).limit(0)
-    keyed = assign_keys(existing, processed, keys, entity.surrogate).withColumn(LAST_UPDATED, F.lit(run_date))
+    keyed = assign_keys(existing, processed, keys, entity.surrogate, issued).withColumn(LAST_UPDATED, F.lit(run_date))
     if dim is None or entity.parent_key:
         # Gold reads all of processed, so for child rows every parent counts as delivered.
         return keyed
@@ -125,6 +142,18 @@ class LayerLoader:
             self.on_step(f"after:{table}", self.path(entity, layer))
         return out
 
+    def issued(self, entity: Entity) -> int:
+        """The highest surrogate key the dimension ever handed out (kept beside the table)."""
+        text = read_text(self.spark, self._issued_path(entity))
+        return int(json.loads(text)["issued"]) if text else 0
+
+    def _set_issued(self, entity: Entity, value: int) -> None:
+        write_text(self.spark, self._issued_path(entity), json.dumps({"issued": value}))
+
+    def _issued_path(self, entity: Entity) -> str:
+        # Beside the table rather than inside it, so table rewrites and restores leave it alone.
+        return f"{self.layout.location('gold')}/{ISSUED_DIR}/{entity.dim_table}.json"
+
     def recover(self) -> list[str]:
         """Restore every half-written table from its staged copy; returns the restored tables."""
         return [t for layer, t, e in self.tables() if recover_table(self.spark, self.path(e, layer))]
@@ -151,7 +180,10 @@ class LayerLoader:
             processed = self.read(e, "silver")
             if processed is None:
                 continue
-            self._store(e, "gold", dimension_refresh(self.read(e, "gold"), processed, e, run_date))
+            issued = self.issued(e)
+            stored = self._store(e, "gold", dimension_refresh(self.read(e, "gold"), processed, e, run_date, issued))
+            top = stored.agg(F.max(e.surrogate)).first()[0]
+            self._set_issued(e, max(issued, int(top or 0)))
 
     def load_history(self, upto: dt.date | None = None) -> list[dt.date]:
         """Write the layer states after every delivery up to ``upto`` in one pass per table.
@@ -170,6 +202,7 @@ class LayerLoader:
             for e in self.entities:
                 processed = self.read(e, "silver")
                 self._store(e, "gold", B.dimension_state(self.d, e, runs, upto, processed=processed))
+                self._set_issued(e, B.issued_keys(self.d, e, upto))
         return runs
 
     def load_all(self) -> list[dt.date]:
