@@ -132,10 +132,10 @@ class LayerLoader:
     def run_dates(self) -> list[dt.date]:
         return self.d.dates([e.feed.name for e in self.entities])
 
-    def _store(self, entity: Entity, layer: str, df: DataFrame) -> DataFrame:
+    def _store(self, entity: Entity, layer: str, df: DataFrame, staged: bool = True) -> DataFrame:
         table = table_of(entity, layer)
         out = rewrite_table(
-            self.spark, df, self.path(entity, layer), [PARTITION_COLUMN[layer]], self.on_step, table
+            self.spark, df, self.path(entity, layer), [PARTITION_COLUMN[layer]], self.on_step, table, staged
         )
         register_table(self.spark, self.layout, layer, table)
         if self.on_step is not None:
@@ -193,15 +193,17 @@ class LayerLoader:
         runs = [r for r in self.run_dates() if upto is None or r <= upto]
         if not runs:
             return runs
+        # History states are computed from the feeds alone, so they are written
+        # straight to the tables; a stopped history load is simply run again.
         for e in self.entities:
-            self._store(e, "bronze", B.raw_state(self.d, e, upto))
+            self._store(e, "bronze", B.raw_state(self.d, e, upto), staged=False)
         if "silver" in self.layers:
             for e in self.entities:
-                self._store(e, "silver", B.processed_state(self.d, e, runs, upto))
+                self._store(e, "silver", B.processed_state(self.d, e, runs, upto), staged=False)
         if "gold" in self.layers:
             for e in self.entities:
                 processed = self.read(e, "silver")
-                self._store(e, "gold", B.dimension_state(self.d, e, runs, upto, processed=processed))
+                self._store(e, "gold", B.dimension_state(self.d, e, runs, upto, processed=processed), staged=False)
                 self._set_issued(e, B.issued_keys(self.d, e, upto))
         return runs
 

@@ -170,14 +170,22 @@ def rewrite_table(
     partition_by: list[str],
     on_step=None,
     step_name: str = "",
+    staged: bool = True,
 ) -> DataFrame:
     """Replace a table's contents with ``df`` through a staged copy; returns the stored table.
 
     ``df`` may read the table itself: it is materialised in the staging folder
-    before the table is overwritten.
+    before the table is overwritten. With ``staged=False`` (for contents that
+    do not read the table, and that a rerun recomputes from the same inputs)
+    the table is overwritten directly.
     """
-    staging = f"{_staging_root(path)}/{uuid.uuid4().hex}"
     schema_json = json.dumps(df.schema.jsonValue())
+    if not staged:
+        _write(_layout_for_write(df, partition_by), path, partition_by)
+        write_text(spark, f"{path}/{SCHEMA_FILE}", schema_json)
+        write_text(spark, f"{path}/_partitions.json", json.dumps(partition_by))
+        return read_table(spark, path)
+    staging = f"{_staging_root(path)}/{uuid.uuid4().hex}"
     _write(_layout_for_write(df, partition_by), staging, partition_by)
     write_text(spark, f"{staging}/{SCHEMA_FILE}", schema_json)
     write_text(spark, f"{staging}/_partitions.json", json.dumps(partition_by))
