@@ -109,24 +109,18 @@ def _versions(rows: DataFrame, opening_dates: DataFrame) -> DataFrame:
     )
 
 
-def company_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Type 2 company history: each delivered row opens a version and closes the key's current ones.
-
-    Equal to merging every delivery in order at ``as_of`` = its date: the
-    versions a delivery opens stay current until the key's next delivery.
-    """
-    rows = _cleansed_company_rows(Deliveries.from_dir(spark, root))
-    opening = rows.select("company_id", "file_date").distinct()
-    return _versions(rows, opening)
-
-
-def company_history_tracked(spark: SparkSession, root: str) -> DataFrame:
-    """Type 2 company history that opens versions only when the tracked attributes change.
+def company_history(d: Deliveries, tracked: bool = False) -> DataFrame:
+    """Type 2 company history after every delivery, merged in order at ``as_of`` = its date.
 
-    A delivery replaces a key's versions only when its set of distinct
-    tracked values differs from the set of the key's previous delivery.
+    Without ``tracked`` every delivered row opens a version that stays current
+    until the key's next delivery. With ``tracked`` a delivery replaces a
+    key's versions only when its set of distinct tracked values differs from
+    that of the key's previous delivery (and then opens one per distinct row).
     """
-    rows = _cleansed_company_rows(Deliveries.from_dir(spark, root)).distinct()
+    rows = _cleansed_company_rows(d)
+    if not tracked:
+        return _versions(rows, rows.select("company_id", "file_date").distinct())
+    rows = rows.distinct()
     sig = F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in TRACKED])))
     per_delivery = rows.groupBy("company_id", "file_date").agg(sig.alias("_sig"))
     w = Window.partitionBy("company_id").orderBy("file_date")
@@ -135,3 +129,13 @@ def company_history_tracked(spark: SparkSession, root: str) -> DataFrame:
         "company_id", "file_date"
     )
     return _versions(rows, opening)
+
+
+def company_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 company history: each delivered row opens a version and closes the key's current ones."""
+    return company_history(Deliveries.from_dir(spark, root))
+
+
+def company_history_tracked(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 company history that opens versions only when a tracked attribute really changes."""
+    return company_history(Deliveries.from_dir(spark, root), tracked=True)
