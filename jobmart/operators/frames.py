@@ -54,3 +54,8 @@ def null_safe_match(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
 def suffixed(df: DataFrame, cols: Sequence[str], suffix: str) -> DataFrame:
     """Rename ``cols`` with a suffix so a self-join has no ambiguous names."""
     return df.withColumnsRenamed({c: f"{c}{suffix}" for c in cols})
+
+
+def split_known(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(rows that already carry ``key``, rows that do not)."""
+    return df.filter(F.col(key).isNotNull()), df.filter(F.col(key).isNull())

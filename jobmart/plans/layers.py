@@ -86,8 +86,11 @@ def restart_after_stop(spark: SparkSession, root: str, stop_at: str = "staged:di
     """Stop the latest delivery's load midway, run it again, and compare with the uninterrupted result.
 
     ``stop_at`` names the step: ``after:<table>`` stops after a table is
-    stored, ``staged:<table>`` stops while the table is being rewritten (its
-    old files are already gone and only the staged copy is complete).
+    stored; ``staged:<table>`` stops once the new contents are staged (for a
+    fully rewritten table, as if its overwrite had died halfway: the old
+    files are gone and only the staged copy is complete); for a raw table,
+    ``committed:<table>`` stops after its touched partitions were replaced
+    but before emptied partitions were cleared.
     """
     d = B.Deliveries.from_dir(spark, root)
     layout = fresh_layout(spark, "restart")
@@ -96,7 +99,8 @@ def restart_after_stop(spark: SparkSession, root: str, stop_at: str = "staged:di
     def hook(step: str, path: str) -> None:
         if step == stop_at and not fired:
             fired.append(step)
-            if step.startswith("staged:") and exists(spark, path):
+            full_rewrite = not step.split(":", 1)[1].startswith("raw_")
+            if step.startswith("staged:") and full_rewrite and exists(spark, path):
                 # The table's own folder was written by this run; removing it
                 # leaves the state of an overwrite that died halfway.
                 remove(spark, path)

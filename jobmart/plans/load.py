@@ -38,6 +38,7 @@ from ..sources.tables import (
     recover_table,
     register_table,
     rewrite_table,
+    upsert_partitions,
     write_text,
 )
 from . import backfill as B
@@ -154,6 +155,25 @@ class LayerLoader:
         # Beside the table rather than inside it, so table rewrites and restores leave it alone.
         return f"{self.layout.location('gold')}/{ISSUED_DIR}/{entity.dim_table}.json"
 
+    def _upsert_raw(self, entity: Entity, rows: DataFrame) -> DataFrame:
+        """Upsert delivered rows into the raw table, rewriting only the date partitions they touch."""
+        table = entity.raw_table
+        register_table(self.spark, self.layout, "bronze", table)
+        out = upsert_partitions(
+            self.spark,
+            rows,
+            self.path(entity, "bronze"),
+            self.layout.qualified("bronze", table),
+            list(entity.feed_key),
+            INGESTION_DATE,
+            self.on_step,
+            table,
+        )
+        register_table(self.spark, self.layout, "bronze", table)
+        if self.on_step is not None:
+            self.on_step(f"after:{table}", self.path(entity, "bronze"))
+        return out
+
     def recover(self) -> list[str]:
         """Restore every half-written table from its staged copy; returns the restored tables."""
         return [t for layer, t, e in self.tables() if recover_table(self.spark, self.path(e, layer))]
@@ -166,7 +186,7 @@ class LayerLoader:
         self.recover()
         for e in self.entities:
             delivery = self.d.feed(e).filter(F.col(FILE_DATE) == F.lit(file_date))
-            self._store(e, "bronze", raw_upsert(self.read(e, "bronze"), delivery, e, self.d.label))
+            self._upsert_raw(e, B.with_lineage(delivery, e, self.d.label))
         if "silver" not in self.layers:
             return
         for e in self.entities:

@@ -51,13 +51,25 @@ def duplicate_descriptions(spark: SparkSession, root: str) -> DataFrame:
 SHINGLE_WORDS = 5
 BANDS = 20
 ROWS_PER_BAND = 5
+SIGNATURE_SIZE = BANDS * ROWS_PER_BAND
 NEAR_COPY_SIMILARITY = 0.8
-_SEEDS = np.random.default_rng(20240531).integers(1, 2**63 - 1, size=BANDS * ROWS_PER_BAND, dtype=np.int64).astype(np.uint64)
+# Bins an empty bin may borrow from, in a fixed pseudo-random order per bin (same for every text).
+_BORROW = np.random.default_rng(20240531).integers(0, SIGNATURE_SIZE, size=(SIGNATURE_SIZE, 256))
 
 
-def shingles(text_col: str) -> F.Column:
-    """Distinct sets of five consecutive lower-cased words (one shingle for 1-4 words, none for 0)."""
-    words = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"[\p{L}\p{N}]+"), 0)
+def words(text_col: str) -> F.Column:
+    """Maximal runs of Unicode letters and digits, lower-cased."""
+    return F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def shingles(words_col: str) -> F.Column:
+    """Distinct sets of five consecutive words (one shingle for 1-4 words, none for 0).
+
+    ``words_col`` must name a column computed before an aggregation or
+    shuffle: if the projection collapsed into this one, the lambda would
+    evaluate the word split again for every window.
+    """
+    words = F.col(words_col)
     n = F.size(words)
     grams = F.transform(
         F.sequence(F.lit(0), F.greatest(n - SHINGLE_WORDS, F.lit(0))),
@@ -74,16 +86,36 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def one_permutation_signature(hashes: np.ndarray) -> np.ndarray:
+    """A MinHash signature from one hash pass (one-permutation hashing with densification).
+
+    Each shingle hash falls into one of ``SIGNATURE_SIZE`` bins and every bin
+    keeps its minimum; an empty bin borrows the value of the first non-empty
+    bin in its fixed borrowing order, salted with the bin number. Two texts
+    agree in a bin with probability close to their Jaccard similarity, at the
+    cost of one hash per shingle instead of one per shingle and bin.
+    """
+    size = np.uint64(SIGNATURE_SIZE)
+    with np.errstate(over="ignore"):
+        h = _mix(np.asarray(hashes, dtype=np.int64).astype(np.uint64))
+        bins = (h % size).astype(np.int64)
+        values = h // size
+        sig = np.full(SIGNATURE_SIZE, np.iinfo(np.uint64).max, dtype=np.uint64)
+        np.minimum.at(sig, bins, values)
+        empty = sig == np.iinfo(np.uint64).max
+        if empty.any() and not empty.all():
+            filled = ~empty[_BORROW]
+            first = filled.argmax(axis=1)
+            donor = _BORROW[np.arange(SIGNATURE_SIZE), first]
+            salt = _mix(np.arange(SIGNATURE_SIZE, dtype=np.uint64))
+            sig = np.where(empty, _mix(sig[donor] ^ salt), sig)
+    return sig.astype(np.int64)
+
+
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def minhash_signature(hashes: pd.Series) -> pd.Series:
-    """MinHash signature (one minimum per seeded hash function) of each set of 64-bit shingle hashes."""
-    out = []
-    with np.errstate(over="ignore"):
-        for h in hashes:
-            values = np.asarray(h, dtype=np.int64).astype(np.uint64)
-            mixed = _mix(values[None, :] ^ _SEEDS[:, None])
-            out.append(mixed.min(axis=1).astype(np.int64))
-    return pd.Series(out)
+    """MinHash signature of each set of 64-bit shingle hashes."""
+    return pd.Series([one_permutation_signature(h) for h in hashes])
 
 
 def near_duplicate_pairs(descriptions: DataFrame, threshold: float = NEAR_COPY_SIMILARITY) -> DataFrame:
@@ -97,8 +129,10 @@ def near_duplicate_pairs(descriptions: DataFrame, threshold: float = NEAR_COPY_S
     rows = descriptions.filter(F.col("job_id").isNotNull()).select("job_id", "description_text")
     rows = rows.withColumn("_t", _text_key("description_text"))
     jobs_of_text = rows.select("_t", "job_id").distinct()
-    texts = rows.select("_t", "description_text").dropDuplicates(["_t"]).select("_t", shingles("description_text").alias("_sh"))
-    texts = texts.filter(F.size("_sh") > 0)
+    # Words are split before the de-duplication, so the shingle lambda reads a
+    # stored column instead of re-running the split for every window.
+    texts = rows.select("_t", words("description_text").alias("_w")).dropDuplicates(["_t"])
+    texts = texts.select("_t", shingles("_w").alias("_sh")).filter(F.size("_sh") > 0)
     hashed = texts.select("_t", "_sh", F.transform("_sh", lambda s: F.xxhash64(s)).alias("_h"))
     signed = hashed.select("_t", minhash_signature("_h").alias("_sig"))
     bands = signed.select(

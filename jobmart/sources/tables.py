@@ -15,6 +15,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
@@ -235,3 +236,74 @@ def reset_layers(spark: SparkSession, layout: Layout) -> None:
     for layer in LAYERS:
         spark.sql(f"DROP SCHEMA IF EXISTS `{layout.schema(layer)}` CASCADE")
     create_layers(spark, layout)
+
+
+def table_or_empty(spark: SparkSession, path: str, like: DataFrame, key: str, key_type: str = "long") -> DataFrame:
+    """The stored table at ``path``, or an empty relation shaped like ``like`` with ``key`` in front."""
+    df = read_table(spark, path)
+    if df is not None:
+        return df
+    return like.select(F.lit(None).cast(key_type).alias(key), *like.columns).limit(0)
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    source: DataFrame,
+    path: str,
+    table: str,
+    keys: list[str],
+    partition_col: str,
+    on_step=None,
+    step_name: str = "",
+) -> DataFrame:
+    """Upsert ``source`` into a partitioned table, rewriting only the partitions it touches.
+
+    A partition is touched when it holds a stored row whose key (NULL equal
+    to NULL) is in ``source``, or when ``source`` writes into it. Touched
+    partitions get their surviving rows plus the new ones through a staged
+    copy and a dynamic partition overwrite; a touched partition left without
+    rows is emptied with a static ``INSERT OVERWRITE`` of no rows. Each step
+    recomputes from the stored state, so a rerun after a stop converges to the
+    same table. ``table`` is the catalog name of the stored table.
+    """
+    target = read_table(spark, path)
+    if target is None:
+        return rewrite_table(spark, source, path, [partition_col], on_step, step_name)
+    src_keys = source.select(*[F.col(f"`{k}`").alias(f"{k}_s") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        part = target[f"`{k}`"].eqNullSafe(src_keys[f"`{k}_s`"])
+        cond = part if cond is None else cond & part
+    hit = target.join(src_keys, cond, "left_semi").select(partition_col).distinct()
+    # One value per partition date: bounded by the calendar, not by the data.
+    touched = {r[0] for r in hit.unionByName(source.select(partition_col).distinct()).collect()}
+    if not touched:
+        return target
+    in_touched = target.filter(F.col(partition_col).isin(list(touched)))
+    kept = in_touched.join(src_keys, cond, "left_anti")
+    delta = kept.unionByName(source.select(*target.columns))
+    staging = f"{_staging_root(path)}/{uuid.uuid4().hex}"
+    _write(_layout_for_write(delta, [partition_col]), staging, [partition_col])
+    staged = spark.read.schema(target.schema).option("basePath", staging).parquet(staging)
+    filled = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    if on_step is not None:
+        on_step(f"staged:{step_name}", path)
+    if filled:
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+    if on_step is not None:
+        on_step(f"committed:{step_name}", path)
+    for value in sorted(touched - filled):
+        empty_cols = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in target.schema.fields if f.name != partition_col
+        )
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = '{value.isoformat()}') "
+            f"SELECT {empty_cols} WHERE false"
+        )
+    remove(spark, staging)
+    return read_table(spark, path)

@@ -89,6 +89,8 @@ def ingest_jobs(
 # ---------------------------------------------------------------- daily postings
 
 DAILY_SCHEMA = "post_date date, job_no long, n long"
+PROGRESS_SCHEMA = "latest date"
+PROGRESS_SUFFIX = "_progress"
 
 
 def daily_postings(
@@ -106,24 +108,27 @@ def daily_postings(
     and the newest valid row of a delivery is never late, so the watermark a
     delivery sees is (latest valid date of all earlier deliveries) - the
     delay. Within a micro-batch that is a running maximum over its
-    deliveries; across batches it comes from the rows stored per batch id.
+    deliveries; across batches it is the state each batch stores next to its
+    counts (one row per batch), so a batch never rereads earlier counts.
     """
     feed = ENTITIES["jobs"].feed
+    progress = f"{out}{PROGRESS_SUFFIX}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept_before = _stored(spark, out, DAILY_SCHEMA).filter(F.col(BATCH) < batch_id)
-        latest = kept_before.agg(F.max("post_date")).first()[0]
+        latest = _stored(spark, progress, PROGRESS_SCHEMA).filter(F.col(BATCH) < batch_id).agg(F.max("latest")).first()[0]
         rows = batch.select("job_no", FILE_DATE, parse_post_date(F.col("posted")).alias("post_date"))
         rows = rows.filter(F.col("job_no").isNotNull() & F.col("post_date").isNotNull() & (F.col("post_date") <= F.col(FILE_DATE)))
         per_delivery = rows.groupBy(F.col(FILE_DATE).alias("_d")).agg(F.max("post_date").alias("_m"))
         # One row per delivery in this batch, so the running maximum is a small window.
         before = F.max("_m").over(Window.orderBy("_d").rowsBetween(Window.unboundedPreceding, -1))
         prior = F.lit(latest).cast("date") if latest is not None else F.lit(None).cast("date")
-        marks = per_delivery.select("_d", F.greatest(before, prior).alias("_latest"))
-        rows = rows.join(F.broadcast(marks), rows[FILE_DATE] == marks["_d"], "left")
+        marks = materialize(per_delivery.select("_d", "_m", F.greatest(before, prior).alias("_latest")))
+        rows = rows.join(F.broadcast(marks.select("_d", "_latest")), rows[FILE_DATE] == marks["_d"], "left")
         late = F.col("_latest").isNotNull() & (F.col("post_date") < F.date_sub(F.col("_latest"), watermark_days))
         counts = rows.filter(~late).groupBy("post_date", "job_no").agg(F.count(F.lit(1)).alias("n"))
         _store_batch(counts, out, batch_id)
+        state = marks.agg(F.greatest(F.max("_m"), prior).alias("latest"))
+        _store_batch(state, progress, batch_id)
 
     _run(read_landing_stream(spark, landing, feed, deliveries_per_batch), handle, checkpoint)
 

@@ -12,7 +12,7 @@ def test_replay_changes_nothing(spark, sf_small):
 
 
 def test_restart_equals_uninterrupted_load(spark, sf_small):
-    for step in ("staged:dim_jobs", "after:processed_salaries", "staged:raw_skills"):
+    for step in ("staged:dim_jobs", "after:processed_salaries", "staged:raw_skills", "committed:raw_locations"):
         rows = layers.restart_after_stop(spark, sf_small, stop_at=step).collect()
         assert len(rows) == 18
         assert all(r["same"] for r in rows), (step, [r for r in rows if not r["same"]])
