@@ -1,10 +1,11 @@
-"""Connected components by iterative minimum-label propagation.
+"""Connected components by alternating star contraction.
 
-Each round every node takes the smallest label among itself and its
-neighbours; the labels of a round are checkpointed so lineage stays short,
-and the loop ends when no label changes. Groups of related nodes should be
-linked as stars (every member to one member) rather than as all pairs, which
-keeps the edge list linear in the group size.
+Every round links each node's larger neighbours to its smallest neighbour, then
+each node's smaller neighbours to the smallest of them. Long chains halve from
+round to round, so the number of rounds follows the logarithm of the longest
+path. The loop ends when a round changes no edge; there is no other limit.
+Groups of related nodes should be linked as stars (every member to one member)
+rather than as all pairs, which keeps the edge list linear in the group size.
 """
 
 from __future__ import annotations
@@ -23,23 +24,41 @@ def star_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     return one.unionByName(one.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
+def _contract(edges: DataFrame) -> DataFrame:
+    """One round over edges (src > dst)."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
+    large = both.filter("dst > src").join(lowest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+    lowest = large.groupBy("src").agg(F.min("dst").alias("m"))
+    moved = large.join(lowest, "src").filter("dst <> m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    return moved.unionByName(lowest.select("src", F.col("m").alias("dst"))).distinct()
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, component) for each node that has an edge and isn't its component's smallest node itself.
+
+    ``edges`` has ``src`` and ``dst`` in any direction; loops and repeats do no harm.
+    """
+    now = materialize(
+        edges.filter("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    )
+    state = None
+    while True:
+        seen = now.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.xxhash64("dst", "src").cast("decimal(38,0)"))).first()
+        if seen == state or not seen[0]:
+            return now.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+        state = seen
+        now = materialize(_contract(now))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node id of the node's component.
 
-    ``nodes`` has ``node``; ``edges`` has ``src`` and ``dst`` (both directions).
+    ``nodes`` has ``node``; ``edges`` has ``src`` and ``dst``.
     """
-    edges = materialize(edges.select("src", "dst"))
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
-    for _ in range(max_iter):
-        offers = edges.join(labels.select(F.col("node").alias("src"), F.col("label").alias("_l")), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("_l").alias("_offer"))
-        new = labels.join(offers, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"), F.col("label").alias("_old")
-        )
-        new = materialize(new)
-        changed = new.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.drop("_old")
-        if not changed:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(component_roots(edges), "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
