@@ -32,17 +32,18 @@ class Layout:
     turns: str | None
 
 
+def _exchange(asked: str, answered: str) -> str:
+    return f"array(named_struct('role', 'user', 'text', {asked}), named_struct('role', 'assistant', 'text', {answered}))"
+
+
 LAYOUTS = (
     Layout(("turn", "role", "text"), None),
     Layout(("messages[].role", "messages[].content"), "transform(messages, m -> struct(m.role, m.content))"),
     Layout(("conversations[].from", "conversations[].value"), "transform(conversations, m -> struct(m.from, m.value))"),
-    Layout(
-        ("instruction", "input", "output"),
-        "array(struct('user', concat_ws('\n\n', instruction, nullif(input, ''))), struct('assistant', output))",
-    ),
-    Layout(("instruction", "output"), "array(struct('user', instruction), struct('assistant', output))"),
-    Layout(("prompt", "completion"), "array(struct('user', prompt), struct('assistant', completion))"),
-    Layout(("prompt", "response"), "array(struct('user', prompt), struct('assistant', response))"),
+    Layout(("instruction", "input", "output"), _exchange("concat_ws('\n\n', instruction, nullif(input, ''))", "output")),
+    Layout(("instruction", "output"), _exchange("instruction", "output")),
+    Layout(("prompt", "completion"), _exchange("prompt", "completion")),
+    Layout(("prompt", "response"), _exchange("prompt", "response")),
 )
 #: Other names of the standard roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -125,7 +126,7 @@ def format_chats(conversations: DataFrame, id_col: str) -> DataFrame:
     return cut.select(id_col, F.array_join("pieces.text", "").alias("text"), "pieces")
 
 
-def parse_chat(text: Column) -> Column:
+def parse_chat(text: Column | str) -> Column:
     """The turns (role, text) of a formatted conversation."""
 
     def turn(part: Column) -> Column:

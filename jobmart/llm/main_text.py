@@ -46,8 +46,14 @@ MOSTLY_LINKS, LONG_TEXT, SENTENCE, HEADING, SHORT_TEXT = -3.0, 1.0, 0.5, 0.5, -0
 #: and the share of that which holds where the elements around two blocks speak differently.
 SIBLINGS, NEIGHBOURS, SAME_PARENT, UNLIKE = 0.8, 0.3, 0.3, 0.1
 
+#: Comments, tags, tags with stray quotes, declarations. Nothing here can be tried in more than one way, and a tag has
+#: at most 2000 characters and quoted values, so the time for a page follows its length however broken it is.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>", re.S
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/><\"']*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'){0,2000}+)>"
+    r"|<(/?)([a-zA-Z][^\s/><\"']*+)([^<>]*+)>"
+    r"|<[!?][^<>]*+>",
+    re.S,
 )
 _NAMES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
