@@ -1,30 +1,17 @@
-"""Small DataFrame helpers: lineage columns, renames, column order, row filters."""
+"""Small DataFrame helpers: column names, column order, null-safe keys."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def tag_source(df: DataFrame, label: str = "", name: str = "source_file") -> DataFrame:
-    """Add a caller-given source label."""
-    return df.withColumn(name, F.lit(label).cast("string"))
-
-
-def stamp_date(df: DataFrame, name: str, as_of=None) -> DataFrame:
-    """Add an audit date: ``as_of`` when given, else today's date."""
-    value = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    return df.withColumn(name, value)
-
-
-def rename(df: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Rename all columns by position (a list) or chosen columns by name (a mapping)."""
-    if isinstance(names, Mapping):
-        return df.withColumnsRenamed(dict(names))
-    return df.toDF(*names)
+def quoted(cols: Iterable[str]) -> list[Column]:
+    """Columns by their plain names, which may hold dots and blanks."""
+    return [F.col(f"`{c}`") for c in cols]
 
 
 def move_last(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -34,16 +21,6 @@ def move_last(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in head + tail])
 
 
-def drop_empty(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows where every listed column is NULL."""
-    return df.dropna(how="all", subset=list(cols))
-
-
-def flag_null(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Add a boolean that is true where ``col`` is NULL."""
-    return df.withColumn(name, F.col(col).isNull())
-
-
 def null_safe_match(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str] | None = None) -> Column:
     """A join condition where NULL equals NULL on every key part."""
     right_keys = right_keys or left_keys
@@ -54,8 +31,3 @@ def null_safe_match(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
 def suffixed(df: DataFrame, cols: Sequence[str], suffix: str) -> DataFrame:
     """Rename ``cols`` with a suffix so a self-join has no ambiguous names."""
     return df.withColumnsRenamed({c: f"{c}{suffix}" for c in cols})
-
-
-def split_known(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(rows that already carry ``key``, rows that do not)."""
-    return df.filter(F.col(key).isNotNull()), df.filter(F.col(key).isNull())

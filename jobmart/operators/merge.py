@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import null_safe_match, suffixed
+from .frames import null_safe_match, quoted, suffixed
 
 
 def latest_rows_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "file_date") -> DataFrame:
@@ -37,12 +37,12 @@ def scd1(target: DataFrame, source: DataFrame, keys: Sequence[str], on_duplicate
     strict merge would.
     """
     if on_duplicate == "error":
-        dup = source.groupBy(*keys).count().filter("count > 1").limit(1).count()
+        dup = source.groupBy(*quoted(keys)).count().filter("count > 1").limit(1).count()
         if dup:
             raise ValueError("several source rows match one key")
-    src_keys = suffixed(source.select(*keys), list(keys), "_s")
+    src_keys = suffixed(source.select(*quoted(keys)), list(keys), "_s")
     kept = target.join(src_keys, null_safe_match(target, src_keys, list(keys), [f"{k}_s" for k in keys]), "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    return kept.unionByName(source.select(*quoted(target.columns)))
 
 
 def replace_children(target: DataFrame, source: DataFrame, parent_keys: Sequence[str], parents: DataFrame | None = None) -> DataFrame:
@@ -52,10 +52,10 @@ def replace_children(target: DataFrame, source: DataFrame, parent_keys: Sequence
     parent whose list became empty still clears its old rows); by default the
     parents present in ``source``.
     """
-    parents = (parents if parents is not None else source).select(*parent_keys)
+    parents = (parents if parents is not None else source).select(*quoted(parent_keys))
     p = suffixed(parents, list(parent_keys), "_p")
     kept = target.join(p, null_safe_match(target, p, list(parent_keys), [f"{k}_p" for k in parent_keys]), "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    return kept.unionByName(source.select(*quoted(target.columns)))
 
 
 SCD2_START = "effective_start_date"

@@ -87,7 +87,7 @@ def quarantine_bad_jobs(spark: SparkSession, root: str) -> DataFrame:
     f = _feeds(spark, root)
     _, quarantined = split_quarantine(f["job_feed"], f["company_feed"], f["location_feed"], f["salary_feed"])
     path = f"{scratch_folder(spark, 'quarantine')}/quarantined_jobs"
-    return rewrite_table(spark, quarantined, path, [FILE_DATE])
+    return rewrite_table(spark, quarantined, path, [FILE_DATE]).select(quarantined.columns)
 
 
 LINKS = (

@@ -80,12 +80,17 @@ def skill_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return cooccurrence(Snapshot(spark, root).processed("skills"))
 
 
+def next_ranks(shares: DataFrame, ranks: DataFrame, base: float, damping: float) -> DataFrame:
+    """One step of the power iteration; the plan grows by one join."""
+    given = shares.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node"))
+    return given.agg((F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("_p"))).alias("r"))
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = DAMPING,
     tol: float = 1e-10,
-    max_iter: int = 500,
     check_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank on an undirected graph; nodes without edges spread their score evenly.
@@ -93,8 +98,10 @@ def pagerank(
     ``nodes`` has ``node``; ``edges`` has ``src``, ``dst``, ``w`` with both
     directions present. A node without edges has no in-links either, so all
     such nodes share one fixed score and their spread mass is a constant; only
-    connected nodes iterate. Every ``check_every`` iterations the ranks are
-    checkpointed and the L1 change is tested against ``tol``.
+    connected nodes iterate, and each of them has an in-link. Every
+    ``check_every`` iterations the ranks are checkpointed and their L1 change
+    since the last checkpoint is tested against ``tol``. The change shrinks by
+    the damping factor each time, so the loop ends.
     """
     n = nodes.count()
     out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("_W"))
@@ -107,21 +114,14 @@ def pagerank(
         edges.join(out_w.withColumnRenamed("node", "src"), "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("_p"))
     )
     ranks = linked.select("node", F.lit(1.0 / n).alias("r"))
-    for i in range(1, max_iter + 1):
-        contrib = norm.join(ranks.select(F.col("node").alias("src"), F.col("r").alias("_rs")), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("_rs") * F.col("_p")).alias("_in"))
-        new = ranks.join(contrib, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("r"), F.col("r").alias("_old")
-        )
-        if i % check_every == 0 or i == max_iter:
-            new = materialize(new)
-            delta = new.agg(F.sum(F.abs(F.col("r") - F.col("_old")))).first()[0] or 0.0
-            ranks = new.drop("_old")
-            if delta < tol:
-                break
-        else:
-            ranks = new.drop("_old")
+    while True:
+        last = ranks
+        for _ in range(check_every):
+            ranks = next_ranks(norm, ranks, base, damping)
+        ranks = materialize(ranks)
+        change = ranks.join(last.withColumnRenamed("r", "_last"), "node").agg(F.sum(F.abs(F.col("r") - F.col("_last")))).first()[0]
+        if (change or 0.0) < tol:
+            break
     lonely = nodes.join(linked, "node", "left_anti").select("node", F.lit(isolated).alias("r"))
     return ranks.select("node", "r").unionByName(lonely)
 

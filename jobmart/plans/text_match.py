@@ -4,16 +4,14 @@ skill mentions, fuzzy title matching, employer clusters and reposts.
 Nothing here compares every posting with every other one. Identical texts
 meet through a hash of the text, near copies through MinHash bands, titles
 through a length band, reposts through two-week buckets, and skill mentions
-through one Aho-Corasick pass per description.
+through the substrings between word boundaries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,71 +169,47 @@ def near_duplicate_descriptions(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- skill mentions
 
-VOCABULARY_CHUNK = 50_000
-MENTION_SCHEMA = "job_id long, skill string, mentions long"
-
-
-def _mention_counter(vocabulary: list[str]):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for token in vocabulary:
-            automaton.add_word(token, token)
-        automaton.make_automaton()
-        for pdf in batches:
-            out_jobs, out_skills, out_counts = [], [], []
-            for job_id, text in zip(pdf["job_id"], pdf["text"]):
-                if text is None or not isinstance(text, str):
-                    continue
-                starts: dict[str, list[int]] = {}
-                size = len(text)
-                for end, token in automaton.iter(text):
-                    begin = end - len(token) + 1
-                    if begin > 0 and text[begin - 1].isalnum():
-                        continue
-                    if end + 1 < size and text[end + 1].isalnum():
-                        continue
-                    starts.setdefault(token, []).append(begin)
-                for token, positions in starts.items():
-                    taken, free_from = 0, -1
-                    for p in sorted(positions):
-                        if p >= free_from:
-                            taken += 1
-                            free_from = p + len(token)
-                    out_jobs.append(job_id)
-                    out_skills.append(token)
-                    out_counts.append(taken)
-            yield pd.DataFrame({"job_id": out_jobs, "skill": out_skills, "mentions": out_counts}).astype(
-                {"job_id": "int64", "mentions": "int64"}
-            )
-
-    return count
+def whole_word_substrings(text: Column, longest: Column) -> Column:
+    """(begin, token) for each substring of ``text`` up to ``longest`` characters with no letter or digit beside it."""
+    letter = F.transform(F.split(text, ""), lambda c: c.rlike("[\\p{L}\\p{N}]"))
+    gaps = F.transform(letter, lambda inside, i: F.when(~inside, i))
+    gaps = F.filter(gaps, lambda i: i.isNotNull())
+    begins = F.concat(F.array(F.lit(0)), F.transform(gaps, lambda i: i + 1))
+    ends = F.concat(gaps, F.array(F.length(text)))
+
+    def from_here(begin: Column) -> Column:
+        near = F.filter(ends, lambda end: (end > begin) & (end - begin <= longest))
+        return F.transform(near, lambda end: F.struct(begin.alias("begin"), F.substring(text, begin + 1, end - begin).alias("skill")))
+
+    return F.flatten(F.transform(begins, from_here))
+
+
+def _without_overlaps(begins: Column, width: Column) -> Column:
+    """How many of a token's occurrences remain when each must begin after the one before it ended."""
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("free"))
+
+    def take(seen: Column, begin: Column) -> Column:
+        fits = begin >= seen["free"]
+        return F.struct(F.when(fits, seen["n"] + 1).otherwise(seen["n"]).alias("n"), F.when(fits, begin + width).otherwise(seen["free"]).alias("free"))
+
+    return F.aggregate(F.array_sort(begins), start, take, lambda seen: seen["n"])
 
 
 def skill_mentions(descriptions: DataFrame, skills: DataFrame) -> DataFrame:
     """(job_id, skill, mentions): known skill tokens found as whole words in each job's descriptions.
 
-    The vocabulary (distinct cleaned tokens) is counted first and shipped to
-    the tasks in chunks of at most ``VOCABULARY_CHUNK`` tokens, so whatever
-    its size no task holds more than one chunk's automaton.
+    Skill lists are split at blanks, so no token holds one: texts are cut at
+    blanks too, and every distinct part is searched once, by joining its
+    substrings between word boundaries to the vocabulary.
     """
-    vocab_df = skills.select(clean_token(F.col("skill")).alias("skill")).filter(F.col("skill") != "").distinct()
-    n = vocab_df.count()
-    docs = descriptions.filter(F.col("job_id").isNotNull()).select("job_id", F.lower(F.col("description_text")).alias("text"))
-    chunks = max(1, -(-n // VOCABULARY_CHUNK))
-    parts = []
-    for c in range(chunks):
-        piece = vocab_df.filter(F.pmod(F.xxhash64("skill"), F.lit(chunks)) == c)
-        vocabulary = [r[0] for r in piece.collect()]
-        if vocabulary:
-            parts.append(docs.mapInPandas(_mention_counter(vocabulary), MENTION_SCHEMA))
-    if not parts:
-        return docs.sparkSession.createDataFrame([], MENTION_SCHEMA)
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    return found.groupBy("job_id", "skill").agg(F.sum("mentions").cast("long").alias("mentions"))
+    vocabulary = skills.select(clean_token(F.col("skill")).alias("skill")).filter("skill <> ''").distinct()
+    texts = descriptions.filter("job_id is not null").select("job_id", F.explode(F.split(F.lower("description_text"), " ")).alias("part"))
+    parts = texts.filter("part <> ''").groupBy("job_id", "part").agg(F.count("*").alias("times"))
+    longest = vocabulary.agg(F.max(F.length("skill"))).first()[0] or 0
+    spots = parts.select("part").distinct().select("part", F.inline(whole_word_substrings(F.col("part"), F.lit(longest))))
+    found = spots.join(vocabulary, "skill").groupBy("part", "skill").agg(F.collect_list("begin").alias("begins"))
+    found = found.select("part", "skill", _without_overlaps(F.col("begins"), F.length("skill")).alias("n"))
+    return parts.join(found, "part").groupBy("job_id", "skill").agg(F.sum(F.col("times") * F.col("n")).cast("long").alias("mentions"))
 
 
 def description_skill_mentions(spark: SparkSession, root: str) -> DataFrame:

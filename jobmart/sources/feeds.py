@@ -107,11 +107,6 @@ def read_title_fixes(spark: SparkSession, root: str) -> DataFrame:
     return df.select(F.col("wrong").cast("string"), F.col("right").cast("string"))
 
 
-def read_delivery(feeds: DataFrame, file_date) -> DataFrame:
-    """One delivery of a feed table; the filter reaches the Parquet scan."""
-    return feeds.filter(F.col(FILE_DATE) == F.lit(file_date).cast("date"))
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A CSV file or folder with a header row, bound to ``schema`` by position."""
     return (

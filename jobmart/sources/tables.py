@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.frames import quoted
+
 LAYERS = ("bronze", "silver", "gold")
 SUCCESS = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
@@ -243,7 +245,7 @@ def table_or_empty(spark: SparkSession, path: str, like: DataFrame, key: str, ke
     df = read_table(spark, path)
     if df is not None:
         return df
-    return like.select(F.lit(None).cast(key_type).alias(key), *like.columns).limit(0)
+    return like.select(F.lit(None).cast(key_type).alias(key), *quoted(like.columns)).limit(0)
 
 
 def upsert_partitions(
@@ -281,7 +283,7 @@ def upsert_partitions(
         return target
     in_touched = target.filter(F.col(partition_col).isin(list(touched)))
     kept = in_touched.join(src_keys, cond, "left_anti")
-    delta = kept.unionByName(source.select(*target.columns))
+    delta = kept.unionByName(source.select(*quoted(target.columns)))
     staging = f"{_staging_root(path)}/{uuid.uuid4().hex}"
     _write(_layout_for_write(delta, [partition_col]), staging, [partition_col])
     staged = spark.read.schema(target.schema).option("basePath", staging).parquet(staging)

@@ -14,7 +14,7 @@ from jobmart.operators.graph import connected_components
 from jobmart.operators.merge import scd2, scd2_open
 from jobmart.plans.backfill import Deliveries, Snapshot
 from jobmart.plans.history import HISTORY_COLUMNS, TRACKED, _cleansed_company_rows, company_history
-from jobmart.plans.skills import cooccurrence, pagerank, skill_rows
+from jobmart.plans.skills import cooccurrence, next_ranks, pagerank, skill_rows
 from jobmart.plans.text_match import near_duplicate_pairs, nearest_canonical, reposts, skill_mentions
 
 
@@ -142,6 +142,27 @@ def test_connected_components_match_union_find(spark):
     assert got == {i: find(i) for i in range(1, 14)}
 
 
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.range(1000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    nodes = spark.range(1002).withColumnRenamed("id", "node")
+    assert {r["component"]: r["count"] for r in connected_components(nodes, edges).groupBy("component").count().collect()} == {0: 1001, 1001: 1}
+
+
+def test_a_rank_step_adds_one_join(spark):
+    shares = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, _p double")
+    ranks, joins = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "node string, r double"), []
+    for _ in range(5):
+        ranks = next_ranks(shares, ranks, 0.1, 0.85)
+        joins.append(ranks._jdf.queryExecution().optimizedPlan().toString().count("Join"))
+    assert joins == [1, 2, 3, 4, 5]
+
+
+def test_overlapping_mentions_count_once(spark):
+    texts = spark.createDataFrame([(1, "a-a-a x a-a C++ c++, .net/c++"), (1, "A-a"), (2, None), (None, "a-a")], "job_id long, description_text string")
+    skills = spark.createDataFrame([("a-a",), ("C++",), (".net",), ("",), (None,)], "skill string")
+    assert {tuple(r) for r in skill_mentions(texts, skills).collect()} == {(1, "a-a", 3), (1, "c++", 3), (1, ".net", 1)}
+
+
 def test_skill_mentions_match_regex(spark, sf_small):
     s = Snapshot(spark, sf_small)
     desc, skills = s.processed("descriptions"), s.processed("skills")

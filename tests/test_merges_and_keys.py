@@ -123,3 +123,12 @@ def test_top_k_and_quantiles_against_python(spark):
         assert q[g][0] == len(vals)
         assert abs(q[g][1] - np.percentile(vals, 50)) < 1e-9
         assert abs(q[g][2] - np.percentile(vals, 25)) < 1e-9
+
+
+def test_merges_take_raw_column_names(spark):
+    stored = spark.createDataFrame([(1, "old"), (None, "old"), (2, "stays")], "`Comp.ID` bigint, `JobId ` string")
+    new = spark.createDataFrame([(1, "new"), (None, "new")], "`Comp.ID` bigint, `JobId ` string")
+    want = [(None, "new"), (1, "new"), (2, "stays")]
+    for merged in (scd1(stored, new, ["Comp.ID"]), replace_children(stored, new, ["Comp.ID"])):
+        assert sorted((tuple(r) for r in merged.collect()), key=str, reverse=False) == sorted(want, key=str)
+        assert merged.columns == ["Comp.ID", "JobId "]
