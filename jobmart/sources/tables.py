@@ -2,9 +2,9 @@
 
 Without a table format there is no atomic MERGE. A table update therefore
 writes the new contents to a staging folder first and then overwrites the
-table from that copy. A run that stops while the table is being overwritten
-leaves a complete staged copy, and ``recover_table`` restores the table from
-it before the next load. Tables live inside their layer's location, so
+table, or the partitions it touches, from that copy. A note beside the copies
+names the one in use, and ``recover_table`` finishes a replacement that was
+stopped midway before the next load. Tables live inside their layer's location, so
 dropping a layer removes its files with it.
 """
 
@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from ..operators.frames import quoted
 
 LAYERS = ("bronze", "silver", "gold")
-SUCCESS = "_SUCCESS"
 SCHEMA_FILE = "_schema.json"
 STAGING = "_staging"
+PENDING = "_pending.json"
 
 
 @dataclass(frozen=True)
@@ -108,10 +108,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 # ---------------------------------------------------------------- tables
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    return exists(spark, f"{path}/{SUCCESS}") and exists(spark, f"{path}/{SCHEMA_FILE}")
-
-
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored table read by path with its recorded schema, or None if it was never written."""
     text = read_text(spark, f"{path}/{SCHEMA_FILE}")
@@ -126,18 +122,33 @@ def _staging_root(path: str) -> str:
     return f"{parent}/{STAGING}/{name}"
 
 
+def _begin_commit(spark: SparkSession, path: str, copy: str, touched_only: bool) -> None:
+    """Note which complete staged copy is about to replace the table, or the partitions it holds."""
+    write_text(spark, f"{_staging_root(path)}/{PENDING}", json.dumps({"copy": copy.rpartition("/")[2], "touched_only": touched_only}))
+
+
+def _end_commit(spark: SparkSession, path: str) -> None:
+    write_text(spark, f"{_staging_root(path)}/{PENDING}", "{}")
+
+
+def _commit(spark: SparkSession, path: str, copy: str, touched_only: bool) -> None:
+    """Put a staged copy in the place of the table, or of the partitions it holds. Doing it twice does no harm."""
+    rows, parts = read_table(spark, copy), _partitions_of(spark, copy)
+    if touched_only:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    else:
+        _write(rows, path, parts)
+    write_text(spark, f"{path}/{SCHEMA_FILE}", read_text(spark, f"{copy}/{SCHEMA_FILE}"))
+    write_text(spark, f"{path}/_partitions.json", json.dumps(parts))
+
+
 def recover_table(spark: SparkSession, path: str) -> bool:
-    """Restore a half-written table from its latest complete staged copy; True if restored."""
-    if is_complete(spark, path):
+    """Finish a replacement that was stopped midway, from the copy it had begun with; True if there was one."""
+    pending = json.loads(read_text(spark, f"{_staging_root(path)}/{PENDING}") or "{}")
+    if not pending:
         return False
-    staged = [s for s in list_dirs(spark, _staging_root(path)) if is_complete(spark, s)]
-    if not staged:
-        return False
-    source = staged[-1]
-    parts = _partitions_of(spark, source)
-    _write(read_table(spark, source), path, parts)
-    write_text(spark, f"{path}/{SCHEMA_FILE}", read_text(spark, f"{source}/{SCHEMA_FILE}"))
-    write_text(spark, f"{path}/_partitions.json", json.dumps(parts))
+    _commit(spark, path, f"{_staging_root(path)}/{pending['copy']}", pending["touched_only"])
+    _end_commit(spark, path)
     return True
 
 
@@ -192,12 +203,11 @@ def rewrite_table(
     _write(_layout_for_write(df, partition_by), staging, partition_by)
     write_text(spark, f"{staging}/{SCHEMA_FILE}", schema_json)
     write_text(spark, f"{staging}/_partitions.json", json.dumps(partition_by))
+    _begin_commit(spark, path, staging, touched_only=False)
     if on_step is not None:
         on_step(f"staged:{step_name}", path)
-    staged = read_table(spark, staging)
-    _write(staged, path, partition_by)
-    write_text(spark, f"{path}/{SCHEMA_FILE}", schema_json)
-    write_text(spark, f"{path}/_partitions.json", json.dumps(partition_by))
+    _commit(spark, path, staging, touched_only=False)
+    _end_commit(spark, path)
     remove(spark, staging)
     return read_table(spark, path)
 
@@ -286,17 +296,15 @@ def upsert_partitions(
     delta = kept.unionByName(source.select(*quoted(target.columns)))
     staging = f"{_staging_root(path)}/{uuid.uuid4().hex}"
     _write(_layout_for_write(delta, [partition_col]), staging, [partition_col])
-    staged = spark.read.schema(target.schema).option("basePath", staging).parquet(staging)
-    filled = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    write_text(spark, f"{staging}/{SCHEMA_FILE}", json.dumps(target.schema.jsonValue()))
+    write_text(spark, f"{staging}/_partitions.json", json.dumps([partition_col]))
+    filled = {r[0] for r in read_table(spark, staging).select(partition_col).distinct().collect()}
+    _begin_commit(spark, path, staging, touched_only=True)
     if on_step is not None:
         on_step(f"staged:{step_name}", path)
     if filled:
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
+        _commit(spark, path, staging, touched_only=True)
+    _end_commit(spark, path)
     if on_step is not None:
         on_step(f"committed:{step_name}", path)
     for value in sorted(touched - filled):

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from jobmart.sources.feeds import JOB_FEED, SKILL_FEED, FeedSchemaError, check_feed, read_landing_batch
-from jobmart.sources.tables import read_table, rewrite_table, table_or_empty
+from jobmart.sources.tables import read_table, recover_table, rewrite_table, table_or_empty, upsert_partitions
 
 
 def test_csv_binds_by_position_and_json_by_name(spark):
@@ -50,3 +50,46 @@ def test_tables_round_trip_hostile_names(spark):
     assert [tuple(r) for r in read_table(spark, path).collect()] == [(1, "a", dt.date(2026, 1, 5))]
     empty = table_or_empty(spark, path + "-missing", df, "k")
     assert empty.columns == ["k", "Comp.ID", "cmpnyName ", "ingestion_date"] and empty.count() == 0
+
+
+class Stopped(RuntimeError):
+    pass
+
+
+def _stop(step, path):
+    raise Stopped
+
+
+def test_the_newest_of_several_stopped_writes_is_restored(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="table-"), "raw")
+    day = dt.date(2026, 1, 5)
+
+    def rows(text):
+        return spark.createDataFrame([(1, text, day)], "k bigint, v string, day date")
+
+    rewrite_table(spark, rows("first"), path, ["day"])
+    for text in ("second", "third", "fourth"):
+        with pytest.raises(Stopped):
+            rewrite_table(spark, rows(text), path, ["day"], on_step=_stop)
+    assert recover_table(spark, path) and not recover_table(spark, path)
+    assert [r["v"] for r in read_table(spark, path).collect()] == ["fourth"]
+
+
+def test_a_partition_lost_in_a_stopped_upsert_comes_back(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="table-"), "raw")
+    days = [dt.date(2026, 1, d) for d in (5, 6)]
+    schema = "k bigint, v string, day date"
+    rewrite_table(spark, spark.createDataFrame([(1, "a", days[0]), (2, "b", days[0]), (3, "c", days[1])], schema), path, ["day"])
+
+    def stop_after_delete(step, folder):
+        # What a stop between Spark's delete and its rename leaves behind.
+        for name in os.listdir(f"{folder}/day=2026-01-05"):
+            os.remove(f"{folder}/day=2026-01-05/{name}")
+        raise Stopped
+
+    change = spark.createDataFrame([(1, "new", days[0])], schema)
+    with pytest.raises(Stopped):
+        upsert_partitions(spark, change, path, "unused", ["k"], "day", on_step=stop_after_delete)
+    assert recover_table(spark, path)
+    upsert_partitions(spark, change, path, "unused", ["k"], "day")
+    assert sorted((r["k"], r["v"]) for r in read_table(spark, path).collect()) == [(1, "new"), (2, "b"), (3, "c")]
