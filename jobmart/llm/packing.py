@@ -29,7 +29,7 @@ from ..session import materialize
 #: Groups that the pieces of one length are numbered in; no length is numbered in one task.
 NUMBERING_GROUPS = 64
 #: Words whose ids a worker keeps.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 #: The id after each document.
 SEPARATOR = 0
 
@@ -137,6 +137,23 @@ def _encoder(path: str):
     tokenizer.encode_special_tokens = True
     known: dict[str, bytes] = {}
 
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    bar = ids_of("|")
+
+    def learn(words: list[str]) -> None:
+        """Encode new words in one go, with a bar between them; those that hold a bar go alone."""
+        together = [w for w in words if "|" not in w] if len(bar) == 1 else []
+        if together:
+            ids = ids_of(" | ".join(together))
+            cuts, data = (4 * np.flatnonzero(ids == bar[0])).tolist(), ids.tobytes()
+            for word, begin, end in zip(together, [0, *(c + 4 for c in cuts)], [*cuts, len(data)], strict=True):
+                known[word] = data[begin:end]
+        for word in words:
+            if word not in known:
+                known[word] = ids_of(word).tobytes()
+
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         try:
@@ -145,9 +162,7 @@ def _encoder(path: str):
             pass
         if len(known) > REMEMBERED:
             known.clear()
-        new = [w for w in set(words) if w not in known]
-        for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        learn([w for w in set(words) if w not in known])
         return b"".join(map(known.__getitem__, words))
 
     return encode
