@@ -14,6 +14,7 @@ its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,11 +29,14 @@ from ..session import materialize
 
 #: Groups that the pieces of one length are numbered in; no length is numbered in one task.
 NUMBERING_GROUPS = 64
-#: Words whose ids a worker keeps.
+#: Parts of texts whose ids a worker keeps.
 REMEMBERED = 500_000
 #: The id after each document.
 SEPARATOR = 0
 
+#: Parts that no token crosses. They end at white space, and where a Latin letter stands before an ASCII mark or digit.
+_PARTS = re.compile(r"[^A-Za-zÀ-ÖØ-öø-ÿ \n]*+[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])|[^ \n]+")
+
 
 class Packing:
     """Runs of equal pieces, from counts by length."""
@@ -129,41 +133,38 @@ def fit(runs: np.ndarray, capacity: int, length: np.ndarray, number: np.ndarray)
 
 @lru_cache(maxsize=2)
 def _encoder(path: str):
-    """Ids of a text as 32-bit bytes. Words are encoded once: white space ends every token of this kind of vocabulary."""
+    """Ids of a text as 32-bit bytes. Parts are encoded once: letters and marks share no token in this kind of vocabulary."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    suffix = tokenizer.model.end_of_word_suffix
+    last = np.array([bool(suffix) and (tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(tokenizer.get_vocab_size())])
     known: dict[str, bytes] = {}
 
     def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    bar = ids_of("|")
-
-    def learn(words: list[str]) -> None:
-        """Encode new words in one go, with a bar between them; those that hold a bar go alone."""
-        together = [w for w in words if "|" not in w] if len(bar) == 1 else []
-        if together:
-            ids = ids_of(" | ".join(together))
-            cuts, data = (4 * np.flatnonzero(ids == bar[0])).tolist(), ids.tobytes()
-            for word, begin, end in zip(together, [0, *(c + 4 for c in cuts)], [*cuts, len(data)], strict=True):
-                known[word] = data[begin:end]
-        for word in words:
-            if word not in known:
-                known[word] = ids_of(word).tobytes()
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(parts: Iterable[str]) -> None:
+        """Encode new parts, all words in one go: each has one token that ends a word, its last."""
+        words = list(filter(str.isalpha, parts))
+        ids = ids_of(" ".join(words))
+        ends, data = (4 * np.flatnonzero(last[ids]) + 4).tolist(), ids.tobytes()
+        if len(ends) == len(words):
+            known.update(zip(words, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        for part in parts:
+            if part not in known:
+                known[part] = ids_of(part).tobytes()
 
     def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            pass
-        if len(known) > REMEMBERED:
-            known.clear()
-        learn([w for w in set(words) if w not in known])
-        return b"".join(map(known.__getitem__, words))
+        parts = _PARTS.findall(text)
+        if new := set(parts).difference(known):
+            if len(known) > REMEMBERED:
+                known.clear()
+                new = set(parts)
+            learn(new)
+        return b"".join(map(known.__getitem__, parts))
 
     return encode
 
