@@ -7,8 +7,9 @@ scores wins. For byte-pair models a piece may only follow another if merging the
 two pieces' text gives just these two; exactly one path keeps to that, and it is
 the one that merging the whole text would give.
 
-No piece reaches across the beginning of a word, so words are encoded once and
-remembered.
+No piece reaches across the beginning of a word, and in most models none joins a
+letter with a mark or digit after it. Texts are cut there, and each part is encoded
+once and remembered.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import merge
+from itertools import repeat
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +36,11 @@ REMEMBERED = 300_000
 #: What unknown characters score below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-_SEGMENT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+_WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+#: As above, and cut where a Latin letter stands before an ASCII mark or digit.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PARTS = re.compile(rf"{MARK}*+[^{_LATIN}{MARK}]*+[{_LATIN}]++(?![^\x00-\x7f{MARK}])|{_WORDS.pattern}")
+_ACROSS = re.compile(rf"[{_LATIN}][!-@\[-`{{-~]")
 
 
 class Pieces:
@@ -54,7 +62,10 @@ class Pieces:
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == 6}
         self.scores = {p.piece: p.score for p in model.pieces if p.type in (1, 4)}
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type in (1, 4)}
-        self.by_word = all(MARK not in p.lstrip(MARK) for p in self.ids)
+        self.parts = None
+        if all(MARK not in p.lstrip(MARK) for p in self.ids):
+            # Without byte pieces, unknown characters in a row are one unknown piece, so only words are cut.
+            self.parts = _PARTS if self.bytes and not any(map(_ACROSS.search, self.ids)) else _WORDS
         self.output = [b"" if p.type in (3, 5) else p.piece.replace(MARK, " ").encode() for p in model.pieces]
         self.output[self.unknown] = " ⁇ ".encode()
         for value, i in self.bytes.items():
@@ -71,10 +82,12 @@ class Pieces:
         """A short text after merging its best neighbours until none is left."""
         parts = list(text)
         while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if score == -np.inf:
+            scores = list(map(self.scores.get, map(add, parts, parts[1:]), repeat(-np.inf)))
+            best = max(scores)
+            if best == -np.inf:
                 break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
     def _fit(self, before: str, piece: str) -> bool:
@@ -82,33 +95,33 @@ class Pieces:
         if key not in self.fits:
             if len(self.fits) >= REMEMBERED:
                 self.fits.clear()
-            self.fits[key] = self._merged(before + piece) == ([before, piece] if before else [piece])
+            # What would merge into one piece can't stay two.
+            apart = not before or before + piece not in self.ids
+            self.fits[key] = apart and self._merged(before + piece) == ([before, piece] if before else [piece])
         return self.fits[key]
 
     def best_path(self, text: str) -> list[str]:
         """The pieces of a text, unknown characters standing for themselves."""
-        score = [0.0] + [-np.inf] * len(text)
+        found = self.automaton.iter(text)
+        if not self.ids.keys() >= set(text):
+            found = merge(found, [(i, c) for i, c in enumerate(text) if c not in self.ids], key=itemgetter(0))
         last = [""] * (len(text) + 1)
-        done = 0
-
-        def offer(end: int, piece: str, value: float) -> None:
-            begin = end - len(piece)
-            total = score[begin] + value
-            if total > score[end] and (self.unigram or self._fit(last[begin], piece)):
-                score[end], last[end] = total, piece
-
-        def settle(end: int) -> None:
-            if text[end - 1] not in self.ids:
-                offer(end, text[end - 1], self.lowest)
-
-        for end, piece in self.automaton.iter(text):
-            while done < end:
-                done += 1
-                settle(done)
-            offer(end + 1, piece, self.scores[piece] if self.unigram else 0.0)
-        while done < len(text):
-            done += 1
-            settle(done)
+        if self.unigram:
+            score = [0.0] + [-np.inf] * len(text)
+            for end, piece in found:
+                total = score[end + 1 - len(piece)] + self.scores.get(piece, self.lowest)
+                if total > score[end + 1]:
+                    score[end + 1], last[end + 1] = total, piece
+        else:
+            fits = self.fits
+            for end, piece in found:
+                begin = end + 1 - len(piece)
+                # Only one piece can end a valid path here, and none can follow where no path ends.
+                if last[end + 1] or (begin and not last[begin]):
+                    continue
+                fit = fits.get((last[begin], piece))
+                if self._fit(last[begin], piece) if fit is None else fit:
+                    last[end + 1] = piece
         path, end = [], len(text)
         while end:
             path.append(last[end])
@@ -132,7 +145,7 @@ class Pieces:
             return b""
         text = self.prefix + text.replace(" ", MARK)
         known, found = self.words, []
-        for word in _SEGMENT.findall(text) if self.by_word else [text]:
+        for word in self.parts.findall(text) if self.parts else [text]:
             ids = known.get(word)
             if ids is None:
                 if len(known) >= REMEMBERED:
