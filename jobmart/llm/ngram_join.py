@@ -9,8 +9,11 @@ there on two of its three parts. Each set therefore emits one signature for
 every two parts of every group: linked sets always share a signature, and no
 link is lost.
 
-Sets that share signatures form clusters. Each cluster's sets meet in blocks,
-where their exact intersections are counted, so no pair becomes a row.
+Sets that share signatures form clusters. A passage that many texts quote can
+chain texts together that don't link, so clusters of more than one block are
+split again: of two linked sets, the rarest common element is among the rarest
+few of both. Each cluster's sets then meet in blocks, where their exact
+intersections are counted, so no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -131,6 +134,36 @@ def _pairs(keys: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["signature", "owner"])
 
 
+def _element_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, elements in enumerate(shingle_sets(batch.column("text"), size)):
+            owner = pa.array(np.full(len(elements), batch.column("id")[row].as_py(), np.int64))
+            n = pa.array(np.full(len(elements), len(elements), np.int64))
+            yield pa.RecordBatch.from_arrays([owner, n, pa.array(elements.view(np.int64))], ["id", "n", "element"])
+
+
+def _split_clusters(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, cluster) of the texts that may link with another one; linked texts share a cluster.
+
+    Linked sets have at least ``percent`` of each one's elements in common. Put
+    in one order, rarest first, a set's first common element therefore has that
+    many elements from it to the end. Only elements up to there tie texts
+    together, and elements of a single text tie nothing.
+    """
+    elements = texts.mapInArrow(lambda b: _element_rows(b, words), "id long, n long, element long")
+    times = elements.groupBy("element").agg(F.count("*").alias("times")).filter("times > 1")
+    rare = (
+        elements.join(times, "element")
+        .groupBy("id", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("times", "element"))).alias("shared"))
+        .withColumn("first", F.size("shared") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
+        .filter("first > 0")
+        .select("id", F.explode(F.slice("shared", F.lit(1), F.col("first"))["element"]).alias("element"))
+    )
+    roots = component_roots(rare.select(F.col("id").alias("src"), F.min("id").over(Window.partitionBy("element")).alias("dst")))
+    return roots.unionByName(roots.select(F.col("component").alias("node"), "component").distinct()).toDF("id", "cluster")
+
+
 def _with_sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [s.view(np.int64) for s in shingle_sets(batch.column("text"), size)]
@@ -208,6 +241,10 @@ def similar_texts(documents: DataFrame, id_col: str, text_col: str, words: int =
     clusters = component_roots(together)
     clusters = materialize(clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct()))
     members = sets.join(clusters.withColumnRenamed("node", "low"), "low").select("id", "copies", F.col("component").alias("cluster"))
+    large = members.groupBy("cluster").count().filter(F.col("count") > BLOCK).select("cluster")
+    crowded = materialize(members.join(large, "cluster", "left_semi").select("id", "copies"))
+    split = _split_clusters(texts.join(crowded.select("id").distinct(), "id"), words, percent)
+    members = materialize(members.join(large, "cluster", "left_anti").unionByName(crowded.join(split, "id")))
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
     members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     candidates = (

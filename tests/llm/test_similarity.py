@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from jobmart.llm import ngram_join
 from jobmart.llm.exact_copies import encode_filter, exact_copies, merge_filters
 from jobmart.llm.ngram_join import similar_texts, size_bands
 from jobmart.llm.vector_join import similar_vectors
@@ -49,11 +50,15 @@ def texts():
         for _ in range(draw.randint(0, 3)):
             words[draw.randrange(len(words))] = draw.choice("xyz")
         rows.append((i * 7 % 263, " ".join(words).upper() if i % 9 == 0 else "\n".join(words)))
+    for i in range(60):  # texts of their own around a passage that all of them quote
+        own = [str(draw.random()) for _ in range(draw.randint(5, 60))]
+        rows.append((300 + i, " ".join([*own, *families[-2]])))
     return [*rows, (900, None), (901, ""), (902, " \t\n"), (903, "long " * 30_000), (904, "long " * 30_000 + "end")]
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_similar_texts_finds_every_link(spark, texts, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, 256), (5, 80, 256), (3, 90, 6), (5, 80, 6)])
+def test_similar_texts_finds_every_link(spark, texts, monkeypatch, words, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     table = spark.createDataFrame([(i, t, "x") for i, t in texts], "doc_id long, text string, component_id string")
     sets = {i: shingles(t, words) for i, t in texts}
     links = [
