@@ -89,7 +89,7 @@ def ingest_jobs(
 # ---------------------------------------------------------------- daily postings
 
 DAILY_SCHEMA = "post_date date, job_no long, n long"
-PROGRESS_SCHEMA = "latest date"
+PROGRESS_SCHEMA = "delivery date, latest date"
 PROGRESS_SUFFIX = "_progress"
 
 
@@ -107,28 +107,28 @@ def daily_postings(
     ignored and never move the watermark. The latest kept date only grows,
     and the newest valid row of a delivery is never late, so the watermark a
     delivery sees is (latest valid date of all earlier deliveries) - the
-    delay. Within a micro-batch that is a running maximum over its
-    deliveries; across batches it is the state each batch stores next to its
-    counts (one row per batch), so a batch never rereads earlier counts.
+    delay. Each batch stores the latest date per delivery next to its counts,
+    so a delivery of several files may be spread over several batches, and a
+    batch never rereads earlier counts.
     """
     feed = ENTITIES["jobs"].feed
     progress = f"{out}{PROGRESS_SUFFIX}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = _stored(spark, progress, PROGRESS_SCHEMA).filter(F.col(BATCH) < batch_id).agg(F.max("latest")).first()[0]
         rows = batch.select("job_no", FILE_DATE, parse_post_date(F.col("posted")).alias("post_date"))
         rows = rows.filter(F.col("job_no").isNotNull() & F.col("post_date").isNotNull() & (F.col("post_date") <= F.col(FILE_DATE)))
-        per_delivery = rows.groupBy(F.col(FILE_DATE).alias("_d")).agg(F.max("post_date").alias("_m"))
-        # One row per delivery in this batch, so the running maximum is a small window.
-        before = F.max("_m").over(Window.orderBy("_d").rowsBetween(Window.unboundedPreceding, -1))
-        prior = F.lit(latest).cast("date") if latest is not None else F.lit(None).cast("date")
-        marks = materialize(per_delivery.select("_d", "_m", F.greatest(before, prior).alias("_latest")))
-        rows = rows.join(F.broadcast(marks.select("_d", "_latest")), rows[FILE_DATE] == marks["_d"], "left")
+        own = materialize(rows.groupBy(F.col(FILE_DATE).alias("delivery")).agg(F.max("post_date").alias("latest")))
+        known = _stored(spark, progress, PROGRESS_SCHEMA).filter(F.col(BATCH) < batch_id).drop(BATCH).unionByName(own)
+        # One row per delivery, so the running maximum is a small window.
+        before = F.max("latest").over(Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1))
+        marks = materialize(
+            known.groupBy("delivery").agg(F.max("latest").alias("latest")).select(F.col("delivery").alias("_d"), before.alias("_latest"))
+        )
+        rows = rows.join(F.broadcast(marks), rows[FILE_DATE] == marks["_d"], "left")
         late = F.col("_latest").isNotNull() & (F.col("post_date") < F.date_sub(F.col("_latest"), watermark_days))
         counts = rows.filter(~late).groupBy("post_date", "job_no").agg(F.count(F.lit(1)).alias("n"))
         _store_batch(counts, out, batch_id)
-        state = marks.agg(F.greatest(F.max("_m"), prior).alias("latest"))
-        _store_batch(state, progress, batch_id)
+        _store_batch(own, progress, batch_id)
 
     _run(read_landing_stream(spark, landing, feed, deliveries_per_batch), handle, checkpoint)
 
@@ -146,14 +146,21 @@ ALERT_SCHEMA = "company_id long, first_file_date date, first_job_id long, jobs_i
 
 
 def new_company_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str, deliveries_per_batch: int = 1) -> None:
-    """Emit one alert per company id, from the first batch that carries it."""
+    """Emit an alert for each company id of the first delivery that carries it.
+
+    If that delivery's files are spread over several batches, each batch stores
+    its share; ``new_company_alerts_result`` adds them up.
+    """
     feed = ENTITIES["jobs"].feed
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The alerts written so far are read into a checkpoint, so this batch's
         # write does not read the folder it overwrites.
         seen = materialize(
-            _stored(spark, out, ALERT_SCHEMA).filter(F.col(BATCH) < batch_id).select(F.col("company_id").alias("_seen"))
+            _stored(spark, out, ALERT_SCHEMA)
+            .filter(F.col(BATCH) < batch_id)
+            .groupBy(F.col("company_id").alias("_seen"))
+            .agg(F.min("first_file_date").alias("_since"))
         )
         rows = batch.filter(F.col("comp_no").isNotNull())
         first_day = rows.groupBy(F.col("comp_no").alias("_c")).agg(F.min(FILE_DATE).alias("_d"))
@@ -163,14 +170,24 @@ def new_company_alerts(spark: SparkSession, landing: str, out: str, checkpoint:
             F.min("job_no").alias("first_job_id"),
             F.count(F.lit(1)).alias("jobs_in_first_batch"),
         )
-        fresh = firsts.join(seen, firsts["company_id"] == seen["_seen"], "left_anti")
+        known = (firsts["company_id"] == seen["_seen"]) & (seen["_since"] < firsts["first_file_date"])
+        fresh = firsts.join(seen, known, "left_anti")
         _store_batch(fresh, out, batch_id)
 
     _run(read_landing_stream(spark, landing, feed, deliveries_per_batch), handle, checkpoint)
 
 
 def new_company_alerts_result(spark: SparkSession, out: str) -> DataFrame:
-    return _stored(spark, out, ALERT_SCHEMA).drop(BATCH)
+    """One row per company id: its first delivery, and that delivery's smallest job id and number of rows."""
+    return (
+        _stored(spark, out, ALERT_SCHEMA)
+        .groupBy("company_id")
+        .agg(
+            F.min("first_file_date").alias("first_file_date"),
+            F.min("first_job_id").alias("first_job_id"),
+            F.sum("jobs_in_first_batch").cast("long").alias("jobs_in_first_batch"),
+        )
+    )
 
 
 # ---------------------------------------------------------------- weekly skills
