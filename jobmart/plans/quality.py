@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import is_date_placeholder, parse_post_date
+from ..operators.merge import latest_rows_per_key
 from ..session import scratch_folder
 from ..sources.feeds import FEEDS, FILE_DATE, read_feed, schema_report, table_path
 from ..sources.tables import rewrite_table
+from .backfill import with_lineage
+from .entities import ENTITIES, INGESTION_DATE
 
 # The key column of each feed, for per-key checks.
 FEED_KEYS = {
@@ -82,12 +85,30 @@ def split_quarantine(jobs: DataFrame, companies: DataFrame, locations: DataFrame
     return clean, quarantined
 
 
+def load_screened_jobs(
+    spark: SparkSession, jobs: DataFrame, companies: DataFrame, locations: DataFrame, salaries: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store the loadable rows as the raw jobs table and the others in a quarantine table, both under ``folder``.
+
+    Returns both tables. The raw table holds, per job key, the loadable rows of its newest delivery.
+    """
+    entity = ENTITIES["jobs"]
+    clean, quarantined = split_quarantine(jobs, companies, locations, salaries)
+    raw = with_lineage(latest_rows_per_key(clean, entity.feed_key), entity, "")
+    return (
+        rewrite_table(spark, raw, f"{folder}/raw_jobs", [INGESTION_DATE]).select(raw.columns),
+        rewrite_table(spark, quarantined, f"{folder}/quarantined_jobs", [FILE_DATE]).select(quarantined.columns),
+    )
+
+
 def quarantine_bad_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """Store the quarantine of delivered job rows (one row per row and reason) and return it."""
+    """Load the delivered job rows that pass every check, store the others in quarantine, and return those.
+
+    The quarantine has one row per job row and reason.
+    """
     f = _feeds(spark, root)
-    _, quarantined = split_quarantine(f["job_feed"], f["company_feed"], f["location_feed"], f["salary_feed"])
-    path = f"{scratch_folder(spark, 'quarantine')}/quarantined_jobs"
-    return rewrite_table(spark, quarantined, path, [FILE_DATE]).select(quarantined.columns)
+    folder = scratch_folder(spark, "quarantine")
+    return load_screened_jobs(spark, f["job_feed"], f["company_feed"], f["location_feed"], f["salary_feed"], folder)[1]
 
 
 LINKS = (
