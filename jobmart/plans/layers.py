@@ -62,7 +62,7 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
 
 
 def replay_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Load everything, then load the latest delivery again with the same run date; report changes."""
+    """Load everything, then load each feed's latest delivery again with the same run date; report changes."""
     d = B.Deliveries.from_dir(spark, root)
     layout = fresh_layout(spark, "replay")
     loader = LayerLoader(spark, layout, d)
@@ -73,7 +73,7 @@ def replay_delivery(spark: SparkSession, root: str) -> DataFrame:
         path = snapshot.path(layer, table)
         loader.read(e, layer).write.mode("overwrite").parquet(path)
         before[table] = spark.read.parquet(path)
-    loader.load_delivery(runs[-1])
+    loader.reload_latest(runs[-1])
     rows = []
     for layer, table, e in loader.tables():
         after = loader.read(e, layer)

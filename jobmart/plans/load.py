@@ -182,10 +182,20 @@ class LayerLoader:
 
     def load_delivery(self, file_date: dt.date, run_date: dt.date | None = None) -> None:
         """Load one delivery through bronze, silver and gold."""
-        run_date = run_date or file_date
+        self._load({e.feed.name: file_date for e in self.entities}, run_date or file_date)
+
+    def reload_latest(self, run_date: dt.date) -> None:
+        """Load each feed's own latest delivery again; feeds may end on different dates."""
+        dates = {e.feed.name: self.d.dates([e.feed.name]) for e in self.entities}
+        self._load({name: found[-1] for name, found in dates.items() if found}, run_date)
+
+    def _load(self, file_dates: dict[str, dt.date], run_date: dt.date) -> None:
+        """Load the named delivery of each feed, then refresh what follows from the raw tables."""
         self.recover()
         for e in self.entities:
-            delivery = self.d.feed(e).filter(F.col(FILE_DATE) == F.lit(file_date))
+            if e.feed.name not in file_dates:
+                continue
+            delivery = self.d.feed(e).filter(F.col(FILE_DATE) == F.lit(file_dates[e.feed.name]))
             self._upsert_raw(e, B.with_lineage(delivery, e, self.d.label))
         if "silver" not in self.layers:
             return
