@@ -117,8 +117,9 @@ def _signature_rows(batches: Iterable[pa.RecordBatch], size: int, percent: int)
             if len(seen) >= REMEMBERED:
                 seen.clear()
             seen.add(low)
-            if not bands or bands[-1][1] < len(elements):
-                bands = size_bands(2 * len(elements), percent)
+            # A set also belongs to the bands above its own that partners up to 100 / percent times its size fall into.
+            if not bands or percent * (bands[-1][1] + 1) <= 100 * len(elements):
+                bands = size_bands(200 * len(elements) // percent, percent)
             own = signatures(elements, percent, bands)
             keys.append(own)
             owners.append(np.full(len(own), low, np.int64))

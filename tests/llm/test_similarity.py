@@ -77,6 +77,13 @@ def test_sizes_that_can_link_share_a_band():
             assert any(low <= small and large <= top for low, top in bands)
 
 
+def test_links_do_not_depend_on_the_sizes_met_before(spark):
+    words = [f"w{i}" for i in range(217)]
+    rows = [(1, " ".join(f"v{i}" for i in range(102))), (2, " ".join(words[:202])), (3, " ".join(words))]
+    got = similar_texts(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "doc_id", "text", words=3, percent=90).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == {1: (100, 1, 0), 2: (200, 2, 1), 3: (215, 2, 1)}
+
+
 def test_similar_vectors_counts_every_link(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(12, 16))
