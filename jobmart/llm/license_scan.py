@@ -7,6 +7,9 @@ fifths of a template's word triples misses it in all bands less than once in
 100,000 times. A candidate counts when the window really holds that share of the
 template's triples. Stretches without any template triple can hold no template
 and get no signature.
+
+Licences share much of their wording, so one notice can hold enough of several
+templates. The one with most triples there names it.
 """
 
 from __future__ import annotations
@@ -24,8 +27,36 @@ from .shingles import PUNCTUATION, mix, words_of
 
 WORDS, BANDS, ROWS, CONTAINED = 3, 20, 2, 0.8
 
+#: Stands for the licence expression that follows the template.
+SPDX = "SPDX"
+
+_GNU = "it under the terms of the GNU {} License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+_CC = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Licences as notices name them, whatever verb comes before.
+_NAMED = (
+    ("Apache-2.0", "Apache License"),
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("BSD", "BSD License"),
+    ("GPL", "GNU General Public License"),
+    ("LGPL", "GNU Lesser General Public License"),
+    ("AGPL", "GNU Affero General Public License"),
+    ("MPL", "Mozilla Public License"),
+    ("EPL", "Eclipse Public License"),
+    ("BSL-1.0", "Boost Software License"),
+)
+
 #: Notices by licence id. Longer ones are the standard wording that files carry.
 NOTICES = (
+    ("All-Rights-Reserved", "All rights reserved."),
+    (SPDX, "SPDX-License-Identifier:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
         "Apache-2.0",
@@ -40,24 +71,29 @@ NOTICES = (
         ' (the "Software"), to deal in the Software without restriction',
     ),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0-or-later", _GNU.format("General Public", ";", "2")),
+    ("GPL-3.0-or-later", _GNU.format("General Public", ",", "3")),
+    ("LGPL-2.0-or-later", _GNU.format("Library General Public", ";", "2")),
+    ("LGPL-2.1-or-later", _GNU.format("Lesser General Public", ";", "2.1")),
+    ("LGPL-3.0-or-later", _GNU.format("Lesser General Public", ",", "3")),
+    ("AGPL-3.0-or-later", _GNU.format("Affero General Public", ",", "3")),
     (
-        "GPL-3.0-or-later",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License,"
-        " or (at your option) any later version.",
-    ),
-    (
-        "GPL-2.0-or-later",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License,"
-        " or (at your option) any later version.",
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"
+        " the above copyright notice and this permission notice appear in all copies.",
     ),
     (
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work"),
+    *((f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in _CC),
+    *((f"CC-{kind}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for kind, name in _CC.items()),
+    *((licence, f"under the {name}") for licence, name in _NAMED),
+    *((licence, f"under the terms of the {name}") for licence, name in _NAMED),
 )
 
 
@@ -100,7 +136,7 @@ class Templates:
         return cls(list(names), triples, bands, np.unique(np.concatenate(triples)))
 
     def find(self, words: np.ndarray) -> list[tuple[int, int, float]]:
-        """(template, first triple, share of it found), the best window of each overlapping run."""
+        """(template, first triple, share of it found), one for each notice."""
         text = _triples(words)
         if not len(text):
             return []
@@ -124,7 +160,17 @@ class Templates:
                     best[-1] = (i, start, share)
             else:
                 best.append((i, start, share))
-        return best
+        return self._strongest(text, best)
+
+    def _strongest(self, text: np.ndarray, found: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+        """Leave out templates whose triples in the text belong mostly to a template with more of them there."""
+        chosen, taken = [], np.zeros(len(text), bool)
+        for i, start, share in sorted(found, key=lambda f: (-f[2] * len(self.triples[f[0]]), f)):
+            places = start + np.flatnonzero(np.isin(text[start : start + len(self.triples[i])], self.triples[i]))
+            if 2 * np.count_nonzero(taken[places]) <= len(places):
+                taken[places] = True
+                chosen.append((i, start, share))
+        return sorted(chosen)
 
     def _windows(self, part: np.ndarray, width: int, group: list[int]) -> Iterator[tuple[int, int, float]]:
         size = min(width, len(part))
@@ -139,6 +185,7 @@ class Templates:
 
 
 _PLACES = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+_EXPRESSION = re.compile(rb"[ \t]*:[ \t]*(\(*[\w.-]*\w\+?\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.-]*\w\+?\)*)*)")
 
 
 def scan_licences(documents: DataFrame, id_col: str, text_col: str, notices: Iterable[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -146,7 +193,8 @@ def scan_licences(documents: DataFrame, id_col: str, text_col: str, notices: Ite
 
     ``contained`` is the share of the template's word triples in the window.
     Where windows overlap, the best one of a template counts, the first of equal
-    ones. Documents without a notice, null and empty texts give no row. Repeated
+    ones, and of similar templates the one with most triples there. ``licence``
+    of an SPDX line is the expression it gives. Documents without a notice, null and empty texts give no row. Repeated
     documents repeat their rows. Other columns are ignored.
     """
     templates = Templates.of(notices)
@@ -161,9 +209,12 @@ def scan_licences(documents: DataFrame, id_col: str, text_col: str, notices: Ite
                 places = [m.span() for m in _PLACES.finditer(data)]
                 for i, first, share in found:
                     last = min(len(places), first + len(templates.triples[i]) + WORDS - 1) - 1
+                    licence, stop = templates.licences[i], places[last][1]
+                    if licence == SPDX and (named := _EXPRESSION.match(data, stop)):
+                        licence, stop = named[1].decode(), named.end()
                     start = len(data[: places[first][0]].decode())
-                    end = start + len(data[places[first][0] : places[last][1]].decode())
-                    out.append((batch.column(0)[row].as_py(), templates.licences[i], start, end, share))
+                    end = start + len(data[places[first][0] : stop].decode())
+                    out.append((batch.column(0)[row].as_py(), licence, start, end, share))
             if out:
                 ids, licences, starts, ends, shares = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays(

@@ -83,14 +83,39 @@ def test_toxicity_without_labels_scores_all_alike(spark):
 
 def test_every_notice_is_found_in_place(spark):
     rows = [(i, f"Ünder ägree, {'word ' * i}\n{text}\nmore words.", text) for i, (_, text) in enumerate(NOTICES)]
-    rows += [(50, None, ""), (51, "", ""), (52, "licensed under nothing, version 2.0 of the licence", "")]
-    rows += [(60, "x " * 50_000 + "Released under the MIT\n  License!", ""), (60, "Released under the MIT License " * 3, "")]
+    rows += [(900, None, ""), (901, "", ""), (902, "licensed under nothing, version 2.0 of the licence", "")]
+    rows += [(910, "x " * 50_000 + "Released under the MIT\n  License!", ""), (910, "Released under the MIT License " * 3, "")]
     found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string, start string"), "doc_id", "text").collect()
-    texts = {i: t for i, t, _ in rows[:50]}
+    texts = {i: t for i, t, _ in rows}
     for i, (licence, text) in enumerate(NOTICES):
         assert any(r.licence == licence and text.startswith(texts[i][r.start : r.end]) for r in found if r.doc_id == i), licence
-    assert not [r for r in found if 50 <= r.doc_id < 60]
-    assert [r.licence for r in found if r.doc_id == 60] == ["MIT"] * 4
+    assert not [r for r in found if 900 <= r.doc_id < 910]
+    assert [r.licence for r in found if r.doc_id == 910] == ["MIT"] * 4
+
+
+def test_common_licence_lines_give_one_row_each(spark):
+    # Made up for the test: licence lines as files and pages carry them.
+    lines = {
+        "All rights reserved.": "All-Rights-Reserved",
+        "Copyright (c) 2019 Somebody. All Rights Reserved": "All-Rights-Reserved",
+        "// SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note": "GPL-2.0-only WITH Linux-syscall-note",
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0)": "(MIT OR Apache-2.0)",
+        "Released under the MIT License.": "MIT",
+        "This package is distributed under the ISC license.": "ISC",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as"
+        " published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.": "LGPL-2.1-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as"
+        " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": "AGPL-3.0-or-later",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the"
+        " above copyright notice and this permission notice appear in all copies.": "ISC",
+    }
+    rows = [(i, f"Some words before.\n{line}\nSome words after.") for i, line in enumerate(lines)]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate(lines.values()))
 
 
 def test_pieces_equal_the_model_and_round_trip(spark, sf_small):
