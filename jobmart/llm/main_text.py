@@ -6,11 +6,15 @@ the elements around it, its links and its length. These costs are capacities to
 the two terminals. Neighbouring blocks, and blocks under one parent, are joined
 by edges that cost something to cut, more the closer they are in the document
 tree. The minimum cut labels all blocks of a page together.
+
+Layouts name wrappers after their parts ("has-sidebar"), so a name says nothing
+against an article that the wrapper holds.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -42,6 +46,7 @@ CONTENT_NAMES = frozenset("article content story entry post body text main".spli
 #: What speaks for content (positive) or boilerplate (negative).
 IN_CONTENT, OUTSIDE_CONTENT, IN_BOILERPLATE, CONTENT_NAME = 3.0, -2.5, -9.0, 1.0
 MOSTLY_LINKS, LONG_TEXT, SENTENCE, HEADING, SHORT_TEXT = -3.0, 1.0, 0.5, 0.5, -0.75
+SENTENCE_ENDS = ".!?…\"”»"
 #: What it costs to part neighbours under one parent, other neighbours, and a parent's next blocks further on;
 #: and the share of that which holds where the elements around two blocks speak differently.
 SIBLINGS, NEIGHBOURS, SAME_PARENT, UNLIKE = 0.8, 0.3, 0.3, 0.1
@@ -60,42 +65,87 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _evidence(tag: str, attributes: str, inside: bool) -> tuple[float, bool]:
-    """What an element says about all text in it, and whether it is a content element. An article may have a header of its own."""
+def _evidence(tag: str, attributes: str, inside: bool) -> tuple[float, bool, bool]:
+    """What an element says about all text in it, whether it is a content element, and whether it may yet wrap the article.
+
+    An article may have a header of its own. A form, or an element that only its names speak against, can hold a whole page.
+    """
+    if tag in ("html", "body"):
+        return 0.0, False, False
     if tag in BOILERPLATE or tag == "header" and not inside:
-        return IN_BOILERPLATE, False
-    names, content = 0.0, tag in CONTENT
+        return IN_BOILERPLATE, False, tag == "form"
+    words: set[str] = set()
+    content = tag in CONTENT
     if attributes:
         if _HIDDEN.search(attributes):
-            return IN_BOILERPLATE, False
+            return IN_BOILERPLATE, False, False
         for kind, *values in _NAMES.findall(attributes):
             value = "".join(values)
             if kind.lower() == "role":
                 if value.lower() in BOILERPLATE_ROLES:
-                    return IN_BOILERPLATE, False
+                    return IN_BOILERPLATE, False, value.lower() == "form"
                 content |= value.lower() in ("main", "article")
                 continue
-            words = {w.lower() for w in _WORD.findall(value)}
-            if words & BOILERPLATE_NAMES and not content:
-                return IN_BOILERPLATE, False
+            words |= {w.lower() for w in _WORD.findall(value)}
             content |= "articleBody" in value
-            names = CONTENT_NAME if words & CONTENT_NAMES else names
-    return (IN_CONTENT if content else names), content
+    if content:
+        return IN_CONTENT, True, False
+    if words & BOILERPLATE_NAMES:
+        return IN_BOILERPLATE, False, True
+    return (CONTENT_NAME if words & CONTENT_NAMES else 0.0), False, False
+
+
+class Wrappers:
+    """The elements around a place that speak against it; ``number`` is the innermost one's."""
+
+    __slots__ = ("above", "count", "number")
+
+    def __init__(self, number: int, count: float, above: Wrappers | None):
+        self.number, self.count, self.above = number, count, above
+
+
+NO_WRAPPERS = Wrappers(0, 0, None)
 
 
 class Block:
-    __slots__ = ("evidence", "heading", "in_content", "linked", "parent", "text")
+    __slots__ = ("evidence", "heading", "in_content", "linked", "parent", "text", "wrappers")
 
-    def __init__(self, text: str, linked: int, parent: int, evidence: float, in_content: bool, heading: bool):
+    def __init__(self, text: str, linked: int, parent: int, evidence: float, in_content: bool, heading: bool, wrappers: Wrappers | None):
         self.text, self.linked, self.parent = text, linked, parent
         self.evidence, self.in_content, self.heading = evidence, in_content, heading
+        #: What speaks against the content element around it, for text that nothing inside that element speaks against.
+        self.wrappers = wrappers
+
+
+def article_wrappers(blocks: list[Block]) -> set[int]:
+    """Elements that speak against the page's article although they hold it.
+
+    Comments and teasers can be articles too, in wrappers of their own. The
+    page's article is the one with the fewest wrappers that has sentences.
+    """
+    articles = [b for b in blocks if b.wrappers and b.wrappers.count < math.inf]
+    if not articles:
+        return set()
+    wrapper = min(articles, key=lambda b: (b.text[-1] not in SENTENCE_ENDS, b.wrappers.count)).wrappers
+    found = set()
+    while wrapper.above:
+        found.add(wrapper.number)
+        wrapper = wrapper.above
+    return found
 
 
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space made single."""
+    blocks = _blocks(page, set())
+    ignored = article_wrappers(blocks)
+    return _blocks(page, ignored) if ignored else blocks
+
+
+def _blocks(page: str, ignored: set[int]) -> list[Block]:
+    """The blocks when the elements with the numbers ``ignored`` say nothing about their text."""
     blocks: list[Block] = []
-    # tag, number, evidence of it and all above it, inside content
-    stack: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
+    # tag, number, evidence of it and all above it, wrappers of the content element around it, wrappers of its own
+    stack: list[tuple[str, int, float, Wrappers | None, Wrappers]] = [("", 0, 0.0, None, NO_WRAPPERS)]
     opened: dict[str, int] = {}
     parts: list[str] = []
     linked: list[str] = []
@@ -106,9 +156,11 @@ def blocks_of(page: str) -> list[Block]:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                tag, parent, evidence, inside = next(s for s in reversed(stack) if s[0] not in INLINE)
+                tag, parent, _, inside, _ = next(s for s in reversed(stack) if s[0] not in INLINE)
                 own = stack[-2][1] if len(stack) > 1 and tag == stack[-1][0] else parent
-                blocks.append(Block(text, len("".join(linked)), own, stack[-1][2], inside, tag in ("h1", "h2", "h3", "h4", "h5", "h6")))
+                heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+                wrappers = inside if inside is stack[-1][4] else None
+                blocks.append(Block(text, len("".join(linked)), own, stack[-1][2], inside is not None, heading, wrappers))
             parts.clear()
             linked.clear()
 
@@ -154,10 +206,15 @@ def blocks_of(page: str) -> list[Block]:
                 close("p")
             if tag == "li" and stack[-1][0] == "li":
                 close("li")
-            _, _, above, inside = stack[-1]
-            evidence, content = _evidence(tag, attributes, inside)
+            _, _, above, inside, wrappers = stack[-1]
+            evidence, content, may_wrap = _evidence(tag, attributes, inside is not None)
             number += 1
-            stack.append((tag, number, min(above, 0.0) + evidence if above < 0 else max(above, evidence) if evidence >= 0 else evidence, content or inside))
+            if number in ignored:
+                evidence = 0.0
+            elif evidence < 0:
+                wrappers = Wrappers(number, wrappers.count + (1 if may_wrap else math.inf), wrappers)
+            evidence = min(above, 0.0) + evidence if above < 0 else max(above, evidence) if evidence >= 0 else evidence
+            stack.append((tag, number, evidence, wrappers if content else inside, wrappers))
             opened[tag] = opened.get(tag, 0) + 1
             links += tag == "a"
     if at < len(page):
@@ -177,7 +234,7 @@ def costs(blocks: list[Block]) -> list[float]:
         if 2 * b.linked > n:
             value += MOSTLY_LINKS
         value += LONG_TEXT if n >= 120 else 0.0
-        value += SENTENCE if b.text[-1] in ".!?…\"”»" else 0.0
+        value += SENTENCE if b.text[-1] in SENTENCE_ENDS else 0.0
         out.append(value + (HEADING if b.heading else SHORT_TEXT if n < 40 else 0.0))
     return out
 

@@ -31,6 +31,24 @@ def test_main_text_keeps_the_article_only():
     )
 
 
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        '<body class="has-sidebar">{}',
+        '<body><div class="content-sidebar-wrap">{}</div>',
+        '<body class="nav-open"><form id="page"><div class="menu-wrap"><main><h1>Site</h1><div class="with-sidebar">{}</div></main></div></form>',
+    ],
+)
+def test_names_of_wrappers_do_not_hide_the_article(wrapped):
+    # Made up for the test: an article with comments that are articles too, and a sidebar.
+    text = "The first paragraph of the article is long enough to be taken for content by anybody who reads it."
+    comment = "I like this article very much, thanks for writing it, it was a very good read for all of us."
+    page = f"<article><p>{text}</p></article><div id=comments><article><p>{comment}</p></article></div><div class=sidebar><p>{comment}</p></div>"
+    assert text in main_text(wrapped.format(page))
+    assert comment not in main_text(wrapped.format(page))
+    assert main_text(wrapped.format(f"<nav><article><p>{text}</p></article></nav>")) in ("", "Site")
+
+
 def test_pages_of_any_kind_have_a_text(spark):
     pages = [(1, PAGE, 5), (2, None, 5), (3, "", 5), (4, "<nav>a</nav>", 5), (5, "<p" * 3000, 5), (6, "<article>" * 2000 + "<p>deep.", 5), (1, PAGE, 5)]
     got = extract_main_text(spark.createDataFrame(pages, "page_id long, html string, n_chars int"), "html", ["page_id"]).collect()
