@@ -27,11 +27,14 @@ from pyspark.sql.types import LongType, StringType
 from .batches import with_fields
 
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr"
+    " math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom menclose msub msup msubsup munder mover"
+    " munderover mmultiscripts mtable mtr mtd".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose contents are never text of the page.
-SKIPPED = frozenset("script style noscript template svg math iframe object head select textarea audio video canvas title".split())
+#: Elements whose contents are never text of the page. Those of the first kind hold no tags, so without an end tag they reach to the page's end.
+RAW = frozenset(("script", "style"))
+SKIPPED = RAW | frozenset("noscript template svg iframe object head select textarea audio video canvas title annotation annotation-xml".split())
 BOILERPLATE = frozenset("nav footer aside form button dialog menu".split())
 CONTENT = frozenset(("article", "main"))
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar".split())
@@ -60,6 +63,11 @@ _TAG = re.compile(
     r"|<[!?][^<>]*+>",
     re.S,
 )
+#: Comments and raw elements whole, and the tags of other skipped elements.
+_SKIPPED_TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])[^<>]*+(?<!/)>.*?(?:</\1\s*>|\Z)|<(/?)(" + "|".join(sorted(SKIPPED - RAW)) + r")(?=[\s/>])[^<>]*+>", re.S | re.I
+)
+_RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW}
 _NAMES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -141,6 +149,22 @@ def blocks_of(page: str) -> list[Block]:
     return _blocks(page, ignored) if ignored else blocks
 
 
+def skipped_ends(page: str) -> dict[int, int]:
+    """Where each skipped element that has an end tag begins and ends. An end tag belongs to the last open one of its kind."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for match in _SKIPPED_TAG.finditer(page):
+        if not match[3]:
+            continue
+        begins = opened.setdefault(match[3].lower(), [])
+        if not match[2]:
+            if not match[0].endswith("/>"):
+                begins.append(match.start())
+        elif begins:
+            ends[begins.pop()] = match.end()
+    return ends
+
+
 def _blocks(page: str, ignored: set[int]) -> list[Block]:
     """The blocks when the elements with the numbers ``ignored`` say nothing about their text."""
     blocks: list[Block] = []
@@ -151,6 +175,7 @@ def _blocks(page: str, ignored: set[int]) -> list[Block]:
     linked: list[str] = []
     number = at = 0
     links = 0
+    ends = skipped_ends(page)
 
     def close_block() -> None:
         if parts:
@@ -188,9 +213,11 @@ def _blocks(page: str, ignored: set[int]) -> list[Block]:
         tag = tag.lower()
         if tag in SKIPPED:
             if not ending and not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-                if end or tag != "head":
+                if tag in RAW:
+                    end = _RAW_END[tag].search(page, at)
                     at = end.end() if end else len(page)
+                else:
+                    at = ends.get(match.start(), at)
             parts.append(" ")
             continue
         if tag not in INLINE:

@@ -49,6 +49,18 @@ def test_names_of_wrappers_do_not_hide_the_article(wrapped):
     assert main_text(wrapped.format(f"<nav><article><p>{text}</p></article></nav>")) in ("", "Site")
 
 
+def test_elements_without_an_end_hide_no_text():
+    # Made up for the test: paragraphs around elements that are open, closed later by another one's end tag, or formulas.
+    first, last = ("This paragraph stands before the element.", "This paragraph stands after the element.")
+    for tag in ("svg", "object", "select", "audio", "video", "canvas", "template"):
+        for more in ("", f"<{tag}>no text</{tag}>"):
+            assert main_text(f"<article><p>{first}</p><{tag} id=x><p>{last}</p>{more}</article>") == f"{first}\n{last}", tag
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation>E=m</annotation></semantics></math>"
+    assert main_text(f"<article><p>{first} So {formula} holds.</p></article>") == f"{first} So E=m holds."
+    assert main_text(f"<article><p>{first}</p><script>var x = 1;<p>{last}</p></article>") == first
+    assert main_text(f"<article><p>{first}</p><script src=x /><p>{last}</p></article>") == f"{first}\n{last}"
+
+
 def test_pages_of_any_kind_have_a_text(spark):
     pages = [(1, PAGE, 5), (2, None, 5), (3, "", 5), (4, "<nav>a</nav>", 5), (5, "<p" * 3000, 5), (6, "<article>" * 2000 + "<p>deep.", 5), (1, PAGE, 5)]
     got = extract_main_text(spark.createDataFrame(pages, "page_id long, html string, n_chars int"), "html", ["page_id"]).collect()
