@@ -3,9 +3,10 @@
 Records are ordered by their text's hash, so equal texts lie next to each
 other. A sample weighted by size gives quantiles of that order, which split it
 into ranges of similar bytes. A text that fills whole ranges gets its own range,
-and ranges that came out overfull are subdivided by id. Each range then adds up
-its sizes on its own; with the ranges' totals this gives every record's exact
-place in the order, and with it its shard.
+subdivided by id; other ranges that came out overfull are subdivided by text, so
+equal texts stay together. Each range then adds up its sizes on its own; with
+the ranges' totals this gives every record's exact place in the order, and with
+it its shard.
 """
 
 from __future__ import annotations
@@ -57,35 +58,40 @@ def balanced_shards(documents: DataFrame, id_col: str, text_col: str, shards: in
     )
     total = records.agg(F.sum("size")).first()[0] or 1
     draw = F.pmod(F.xxhash64("id", "key", F.lit("draw")), F.lit(1 << 40)) / (1 << 40)
-    sample = records.filter(draw < F.col("size") * ranges * SAMPLES_PER_RANGE / total).select("key").toPandas()
-    cuts = splitters(sample["key"].to_numpy(np.int64), ranges)
+    times = F.floor(F.col("size") * ranges * SAMPLES_PER_RANGE / total + draw).cast("long")
+    sample = records.select("key", times.alias("times")).filter("times > 0").toPandas()
+    cuts = splitters(np.repeat(sample["key"].to_numpy(np.int64), sample["times"].to_numpy(np.int64)), ranges)
 
     @F.pandas_udf("int")
     def range_of(key: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(cuts, key.to_numpy(), "right").astype(np.int32))
 
     placed = records.withColumn("range", range_of("key"))
-    fills = placed.groupBy("range").agg(F.ceil(F.sum("size") * ranges / (2 * total)).cast("int").alias("parts"))
-    # One row for each range, so this table follows the number of partitions, not the data.
-    placed = materialize(
-        placed.join(F.broadcast(fills), "range").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
+    fills = placed.groupBy("range").agg(
+        F.ceil(F.sum("size") * ranges / (2 * total)).cast("int").alias("parts"), (F.min("key") == F.max("key")).alias("one_text")
     )
-    sums = placed.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    # One row for each range, so this table follows the number of partitions, not the data.
+    dealt = F.when(F.col("one_text"), F.xxhash64("id")).otherwise(F.xxhash64("key"))
+    placed = materialize(placed.join(F.broadcast(fills), "range").withColumn("part", F.pmod(dealt, "parts").cast("int")).drop("parts"))
+    sums = placed.groupBy("range", "part", "one_text").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
         "range",
         "part",
         F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("first_byte"),
         F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first_row"),
-    )
+        F.sum("bytes").over(Window.partitionBy("range")).alias("range_size"),
+    ).withColumn("range_start", F.min("first_byte").over(Window.partitionBy("range")))
     inside = Window.partitionBy("range", "part").orderBy("key", "id").rowsBetween(Window.unboundedPreceding, -1)
     group = Window.partitionBy("range", "part", "key")
-    middle = F.when(F.col("group_size") * shards <= WHOLE_GROUP * total, F.col("group_start") + F.col("group_size") / 2)
+    whole_start = F.when(F.col("one_text"), F.col("range_start")).otherwise(F.col("first_byte") + F.col("group_start"))
+    whole_size = F.when(F.col("one_text"), F.col("range_size")).otherwise(F.col("group_size"))
+    middle = F.when(whole_size * shards <= WHOLE_GROUP * total, whole_start + whole_size / 2)
     ordered = (
         placed.withColumns({"start": F.coalesce(F.sum("size").over(inside), F.lit(0)), "row": F.count("*").over(inside)})
         .withColumns({"group_start": F.min("start").over(group), "group_size": F.sum("size").over(group)})
         .join(F.broadcast(offsets), ["range", "part"])
-        .withColumn("middle", F.col("first_byte") + F.coalesce(middle, F.col("start") + F.col("size") / 2))
+        .withColumn("middle", F.coalesce(middle, F.col("first_byte") + F.col("start") + F.col("size") / 2))
         .withColumn("shard", F.least(F.floor(F.col("middle") * shards / total), F.lit(shards - 1)).cast("int"))
         .withColumn("row", F.col("first_row") + F.col("row"))
     )

@@ -95,6 +95,13 @@ TURNS = [
 ]
 
 
+def test_equal_texts_share_a_shard_beside_a_very_long_one(spark):
+    rows = [(i, f"text {i % 400} " * 20) for i in range(1200)] + [(5000, "long " * 60_000)]
+    got = balanced_shards(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", shards=24).collect()
+    assert len(got) == len(rows)
+    assert len({(r.doc_id % 400, r.shard) for r in got if r.doc_id < 5000}) == 400
+
+
 def test_formatted_chats_can_be_read_back(spark):
     table = spark.createDataFrame([(*t, "x") for t in TURNS], "conv_id long, turn long, role string, text string, pieces string")
     chats = format_chats(table, "conv_id").select("conv_id", parse_chat("text").alias("turns"), "pieces", "text").collect()
