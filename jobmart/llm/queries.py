@@ -8,20 +8,24 @@ that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .chat_format import chat_digests
 from .exact_copies import exact_copies
+from .fill_in_middle import fill_in_middle, restored_text
 from .license_scan import scan_licences
 from .main_text import extract_main_text
+from .manifest import build_manifest, check_leaves
 from .ngram_join import similar_texts
 from .packing import pack_documents
 from .pieces import decode_pieces, encode_pieces
 from .shards import balanced_shards
 from .toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from .vector_join import similar_vectors
+from .vector_search import nearest_vectors
 
 #: One document in so many is never learned from.
 FOLDS = 5
@@ -103,3 +107,34 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_pieces(encoded, "ids", model).select(
         "key.doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "ids_crc32", (F.xxhash64("decoded") == F.col("key.text_hash")).alias("round_trip")
     )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut between lines for training on its middle, and whether it can be put together again."""
+    cut = fill_in_middle(_table(spark, data_dir, "documents"), "doc_id", "text", unit="lines")
+    return cut.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner products, for one vector in fifty."""
+    found = nearest_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0, k=5)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("neighbour").alias("vec_id"), "score")
+
+
+def tamper_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a manifest of the whole table exposes after a third of the texts lost their capitals."""
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    received = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lower).otherwise(F.col("text"))
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    manifest = build_manifest(_table(spark, data_dir, "documents"), "doc_id", "lang", columns, {"text": received})
+    return check_leaves(manifest).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified"
+    )
