@@ -4,7 +4,7 @@ Every row is a leaf. The leaves of each part of the table (say, a language)
 form a tree of their own, and the parts' roots form the last tree. Its root stands
 for the whole table. Built levels are stored as nodes that hold their children's
 digests and the place of their parent. A recursive query climbs from all leaves at
-once: each step appends the digests beside a leaf's path and folds the leaf's own
+once: each step appends the digests beside the path and folds each leaf's own
 digest with them, so the fold ends in the root only for unchanged rows.
 """
 
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..operators.positions import dense_positions
 from ..session import materialize
@@ -25,31 +26,32 @@ FAN_OUT = 8
 TOP = -1
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
+_BESIDE = f"substring(children, 1, 32 * climb.slot), {{}} substring(children, 32 * climb.slot + 33, {32 * FAN_OUT})"
 #: One row per leaf that reached the root. ``up`` is the node that a digest is a child of, ``slot`` its place there.
+#: The leaves of one run differ only in what lies beside them in that run, so its first leaf collects the digests for
+#: all: the whole run, then those beside the path. The others carry none.
 CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT id, part, leaf, received AS folded, CAST('' AS BINARY) AS siblings, up, slot
-    FROM {{leaves}}
+    SELECT id, part, place, leaf, received AS folded, collected, up, slot FROM {{leaves}}
     UNION ALL
     SELECT
         climb.id,
         climb.part,
+        climb.place,
         climb.leaf,
-        unhex(sha2(lower(hex(concat(
-            substring(children, 1, 32 * climb.slot), folded, substring(children, 32 * climb.slot + 33, {32 * FAN_OUT})
-        ))), 256)),
-        concat(siblings, substring(children, 1, 32 * climb.slot), substring(children, 32 * climb.slot + 33, {32 * FAN_OUT})),
+        unhex(sha2(lower(hex(concat({_BESIDE.format("folded,")}))), 256)),
+        concat(collected, CASE WHEN climb.up.part <> {TOP} AND climb.up.level = 1 THEN children ELSE concat({_BESIDE.format("")}) END),
         nodes.up,
         nodes.slot
     FROM climb JOIN {{nodes}} AS nodes ON climb.up = nodes.node
 )
-SELECT id, part, leaf, folded, siblings FROM climb WHERE up IS NULL
+SELECT id, part, place, leaf, folded, collected FROM climb WHERE up IS NULL
 """
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """``leaves``: id, part, leaf, received, up, slot. ``nodes``: node, children, up, slot. ``parts``: part, name, subroot."""
+    """``leaves``: id, part, place, leaf, received, collected, up, slot. ``nodes``: node, children, up, slot. ``parts``: part, name, subroot."""
 
     leaves: DataFrame
     nodes: DataFrame
@@ -145,9 +147,11 @@ def build_manifest(
         nodes = level if nodes is None else nodes.unionByName(level)
     if nodes is None:
         nodes = placed.select(_node("part", F.lit(1), F.col("place")).alias("node"), F.col("digest").alias("children"), *_links(1, trees)).limit(0)
+    # A leaf without a run of its own is the run.
+    collected = F.when(F.col("size") == 1, F.col("digest")).when(F.col("place") % FAN_OUT == 0, F.lit(b""))
     last = root.select(as_text(F.col("digest"))).first()
     return Manifest(
-        placed.select("id", "part", F.col("digest").alias("leaf"), "received", *_links(0, trees)),
+        placed.select("id", "part", "place", F.col("digest").alias("leaf"), "received", collected.alias("collected"), *_links(0, trees)),
         nodes,
         parts.join(roots, "part").select("part", "name", F.col("digest").alias("subroot")),
         last and last[0],
@@ -169,12 +173,15 @@ def check_leaves(manifest: Manifest) -> DataFrame:
         climbed = materialize(spark.sql(CLIMB, leaves=manifest.leaves, nodes=manifest.nodes))
     finally:
         spark.conf.set(ROW_LIMIT, before)
-    return climbed.join(manifest.parts, "part").select(
+    run = Window.partitionBy("part", F.floor(F.col("place") / FAN_OUT))
+    own = (F.col("place") % FAN_OUT * 32).cast("int")
+    beside = F.concat(F.substring("all", F.lit(1), own), F.substring("all", own + 33, F.length("all")))
+    return climbed.withColumn("all", F.max("collected").over(run)).join(manifest.parts, "part").select(
         "id",
         as_text(F.col("leaf")).alias("leaf"),
         as_text(F.col("subroot")).alias("subroot"),
         F.lit(manifest.root).alias("root"),
-        as_text(F.col("siblings")).alias("proof"),
+        as_text(beside).alias("proof"),
         as_text(F.col("folded")).alias("folded_root"),
         (as_text(F.col("folded")) == F.lit(manifest.root)).alias("verified"),
     )
