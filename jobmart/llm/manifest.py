@@ -24,17 +24,19 @@ from ..session import materialize
 FAN_OUT = 8
 #: The tree over the parts' roots; the parts are numbered from 0.
 TOP = -1
+#: Levels of at most so many nodes (some 10 MB) go to every task; a node high up lies on the paths of very many leaves.
+FEW = 1 << 15
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 _BESIDE = f"substring(children, 1, 32 * climb.slot), {{}} substring(children, 32 * climb.slot + 33, {32 * FAN_OUT})"
-#: One row per leaf that reached the root. ``up`` is the node that a digest is a child of, ``slot`` its place there.
+#: One row per leaf that reached the root, or the levels of few nodes. ``up`` is the node that a digest is a child of, ``slot`` its place there.
 #: The leaves of one run differ only in what lies beside them in that run, so its first leaf collects the digests for
 #: all: the whole run, then those beside the path. The others carry none.
 CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT id, part, place, leaf, received AS folded, collected, up, slot FROM {{leaves}}
+    SELECT id, part, place, leaf, folded, collected, up, slot FROM {{leaves}}
     UNION ALL
-    SELECT
+    SELECT /*+ %s(nodes) */
         climb.id,
         climb.part,
         climb.place,
@@ -45,13 +47,13 @@ WITH RECURSIVE climb AS (
         nodes.slot
     FROM climb JOIN {{nodes}} AS nodes ON climb.up = nodes.node
 )
-SELECT id, part, place, leaf, folded, collected FROM climb WHERE up IS NULL
+SELECT id, part, place, leaf, folded, collected, up, slot FROM climb WHERE %s
 """
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """``leaves``: id, part, place, leaf, received, collected, up, slot. ``nodes``: node, children, up, slot. ``parts``: part, name, subroot."""
+    """``leaves``: id, part, place, leaf, folded (as received), collected, up, slot. ``nodes``: node, children, up, slot. ``parts``: part, name, subroot."""
 
     leaves: DataFrame
     nodes: DataFrame
@@ -74,21 +76,37 @@ def row_text(values: Sequence[Column]) -> Column:
     return F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts))
 
 
-def _node(tree: Column | str, level: Column, place: Column) -> Column:
-    return F.struct(F.col(tree) if isinstance(tree, str) else tree, level.alias("level"), place.alias("place"))
+def _node(part: Column, level: int, place: Column, few: bool) -> Column:
+    return F.struct(part.alias("part"), F.lit(level).alias("level"), place.alias("place"), F.lit(few).alias("few"))
 
 
-def _links(level: int, trees: int) -> list[Column]:
+@dataclass(frozen=True)
+class _Size:
+    """How many rows and parts there are."""
+
+    rows: int
+    trees: int
+
+    def few(self, level: int) -> bool:
+        """Whether a level of the parts' trees has few nodes; then so do all above it."""
+        return self.rows // FAN_OUT**level + self.trees <= FEW
+
+    def few_on_top(self, level: int) -> bool:
+        return self.trees // FAN_OUT**level < FEW
+
+
+def _links(level: int, size: _Size, top: bool = False) -> list[Column]:
     """``up`` and ``slot`` of the nodes of a level; a tree's root is a child in the top tree, the last root has no parent."""
     inside = F.col("size") > 1
-    above = (F.col("part") != TOP) & F.lit(trees > 1)
-    up = F.when(inside, _node("part", F.lit(level + 1), F.floor(F.col("place") / FAN_OUT)))
-    up = up.when(above, _node(F.lit(TOP).cast("long").alias("part"), F.lit(1), F.floor(F.col("part") / FAN_OUT).cast("long")))
+    few = size.few_on_top(level + 1) if top else size.few(level + 1)
+    up = F.when(inside, _node(F.col("part"), level + 1, F.floor(F.col("place") / FAN_OUT), few))
+    if not top and size.trees > 1:
+        up = up.otherwise(_node(F.lit(TOP).cast("long"), 1, F.floor(F.col("part") / FAN_OUT), size.few_on_top(1)))
     slot = F.when(inside, F.col("place") % FAN_OUT).otherwise(F.col("part") % FAN_OUT)
     return [up.alias("up"), slot.cast("int").alias("slot")]
 
 
-def _grow(nodes: DataFrame, largest: int, trees: int) -> tuple[list[DataFrame], DataFrame]:
+def _grow(nodes: DataFrame, largest: int, size: _Size, top: bool = False) -> tuple[list[DataFrame], DataFrame]:
     """The inner nodes of all levels, and each tree's root; ``nodes`` has part, place, size and digest."""
     fields = ["part", "place", "size", "digest"]
     levels, roots, level = [], [nodes.filter("size = 1").select(fields)], 0
@@ -101,7 +119,8 @@ def _grow(nodes: DataFrame, largest: int, trees: int) -> tuple[list[DataFrame],
                 "digest", digest(as_text(F.col("children")))
             )
         )
-        levels.append(nodes.select(_node("part", F.lit(level), F.col("place")).alias("node"), "children", *_links(level, trees)))
+        few = size.few_on_top(level) if top else size.few(level)
+        levels.append(nodes.select(_node(F.col("part"), level, F.col("place"), few).alias("node"), "children", *_links(level, size, top)))
         roots.append(nodes.filter("size = 1").select(fields))
     found = roots[0]
     for more in roots[1:]:
@@ -133,25 +152,26 @@ def build_manifest(
     placed = materialize(dense_positions(leaves, ["name", "id", "leaf", "received"], "position", start=0))
     parts = placed.groupBy("name").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     parts = materialize(dense_positions(parts, ["name"], "part", start=0))
-    trees, largest = parts.agg(F.count("*"), F.max("size")).first()
+    trees, largest, rows = parts.agg(F.count("*"), F.max("size"), F.sum("size")).first()
+    size = _Size(rows or 0, trees)
     same = placed["name"].eqNullSafe(parts["name"])
     placed = placed.join(parts, same).select(
         "id", "part", (F.col("position") - F.col("first")).alias("place"), "size", F.col("leaf").alias("digest"), "received"
     )
-    levels, roots = _grow(placed, largest or 0, trees)
+    levels, roots = _grow(placed, largest or 0, size)
     roots = materialize(roots.select("part", "digest"))
     top = roots.select(F.lit(TOP).cast("long").alias("part"), F.col("part").alias("place"), F.lit(trees).cast("long").alias("size"), "digest")
-    upper, root = _grow(top, trees, trees)
+    upper, root = _grow(top, trees, size, top=True)
     nodes = None
     for level in [*levels, *upper]:
         nodes = level if nodes is None else nodes.unionByName(level)
     if nodes is None:
-        nodes = placed.select(_node("part", F.lit(1), F.col("place")).alias("node"), F.col("digest").alias("children"), *_links(1, trees)).limit(0)
+        nodes = placed.select(_node(F.col("part"), 1, F.col("place"), True).alias("node"), F.col("digest").alias("children"), *_links(1, size)).limit(0)
     # A leaf without a run of its own is the run.
     collected = F.when(F.col("size") == 1, F.col("digest")).when(F.col("place") % FAN_OUT == 0, F.lit(b""))
     last = root.select(as_text(F.col("digest"))).first()
     return Manifest(
-        placed.select("id", "part", "place", F.col("digest").alias("leaf"), "received", collected.alias("collected"), *_links(0, trees)),
+        placed.select("id", "part", "place", F.col("digest").alias("leaf"), F.col("received").alias("folded"), collected.alias("collected"), *_links(0, size)),
         nodes,
         parts.join(roots, "part").select("part", "name", F.col("digest").alias("subroot")),
         last and last[0],
@@ -170,7 +190,9 @@ def check_leaves(manifest: Manifest) -> DataFrame:
     # A climb has a row for each leaf and level, however many there are.
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        climbed = materialize(spark.sql(CLIMB, leaves=manifest.leaves, nodes=manifest.nodes))
+        many, few = (manifest.nodes.filter(F.col("node.few") == is_few) for is_few in (False, True))
+        low = materialize(spark.sql(CLIMB % ("MERGE", "up IS NULL OR up.few"), leaves=manifest.leaves, nodes=many))
+        climbed = materialize(spark.sql(CLIMB % ("BROADCAST", "up IS NULL"), leaves=low, nodes=few))
     finally:
         spark.conf.set(ROW_LIMIT, before)
     run = Window.partitionBy("part", F.floor(F.col("place") / FAN_OUT))

@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from jobmart.llm import manifest
 from jobmart.llm.fill_in_middle import Marks, fill_in_middle, restored_text
 from jobmart.llm.manifest import build_manifest, check_leaves
 from jobmart.llm.vector_search import nearest_vectors
@@ -116,8 +117,9 @@ def _checked(rows, received):
     return found
 
 
-@pytest.mark.parametrize("count", [1, 2, 9, 150])
-def test_manifest_equals_a_plain_calculation(spark, count):
+@pytest.mark.parametrize(("count", "few"), [(1, 32768), (2, 32768), (9, 0), (150, 32768), (150, 20), (150, 0)])
+def test_manifest_equals_a_plain_calculation(spark, count, few, monkeypatch):
+    monkeypatch.setattr(manifest, "FEW", few)
     parts = ["de", "en", "en", "en", "en", "z", "é", None] + [f"p{i}" for i in range(9)]
     rows = [(i, parts[i % len(parts)] if i < 60 else "en", f"Text {i}" if i % 4 else None) for i in range(count)]
     if count > 100:
@@ -131,6 +133,6 @@ def test_manifest_equals_a_plain_calculation(spark, count):
 
 
 def test_manifest_of_an_empty_table(spark):
-    manifest = build_manifest(spark.createDataFrame([], "id long, lang string"), "id", "lang", ["id", "lang"])
-    assert manifest.root is None
-    assert check_leaves(manifest).count() == 0
+    built = build_manifest(spark.createDataFrame([], "id long, lang string"), "id", "lang", ["id", "lang"])
+    assert built.root is None
+    assert check_leaves(built).count() == 0
