@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
+#: A node with more than one in so many of all edges is heavy.
+HEAVY = 1024
+
 
 def star_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     """Link every member of a group to the group's smallest member: (src, dst) both ways."""
@@ -24,13 +27,25 @@ def star_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     return one.unionByName(one.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """One round over edges (src > dst)."""
+def _with_lowest(edges: DataFrame, lowest: DataFrame, count: int) -> DataFrame:
+    """Edges with ``m`` of their first node, from ``lowest`` (src, m, n: that node's edges out of ``count``).
+
+    Edges of heavy nodes meet it where they are, so no task gets all edges of one.
+    """
+    # Fewer than 2 * HEAVY nodes can have that many edges each, whatever the data.
+    heavy = lowest.filter(F.col("n") > max(count // HEAVY, HEAVY)).select("src", F.col("m").alias("heavy_m"))
+    tagged = edges.join(F.broadcast(heavy), "src", "left")
+    light = tagged.filter("heavy_m IS NULL").join(lowest, "src").select("src", "dst", "m")
+    return light.unionByName(tagged.filter("heavy_m IS NOT NULL").select("src", "dst", F.col("heavy_m").alias("m")))
+
+
+def _contract(edges: DataFrame, count: int) -> DataFrame:
+    """One round over ``count`` edges (src > dst)."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    lowest = both.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
-    large = both.filter("dst > src").join(lowest, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
-    lowest = large.groupBy("src").agg(F.min("dst").alias("m"))
-    moved = large.join(lowest, "src").filter("dst <> m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    lowest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("m"), F.count("*").alias("n"))
+    large = _with_lowest(both.filter("dst > src"), lowest, count).select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+    lowest = large.groupBy("src").agg(F.min("dst").alias("m"), F.count("*").alias("n"))
+    moved = _with_lowest(large, lowest, count).filter("dst <> m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     return moved.unionByName(lowest.select("src", F.col("m").alias("dst"))).distinct()
 
 
@@ -48,7 +63,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if seen == state or not seen[0]:
             return now.select(F.col("src").alias("node"), F.col("dst").alias("component"))
         state = seen
-        now = materialize(_contract(now))
+        now = materialize(_contract(now, seen[0]))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "jobmart") -> SparkSession:
     """A local session tuned for small data; the UI stays off."""
@@ -63,6 +65,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint under the shared work folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage with a reliable checkpoint under the shared work folder.
+
+    The shuffle files behind it are deleted as soon as it is stored, so a chain
+    of steps needs disk for its largest step only.
+    """
+    spark = df.sparkSession
+    work_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        # The new plan shares no shuffle with other uses of the frame.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
