@@ -41,6 +41,8 @@ BAND_WIDTH = 1.5
 BLOCK = 256
 #: Sets a task remembers, so that copies within a task emit signatures once.
 REMEMBERED = 1 << 20
+#: Into how many shares the texts with one element are dealt.
+SHARES = 64
 
 _PAIRS = list(combinations(range(PARTS), COVERED))
 
@@ -132,18 +134,44 @@ def _signature_rows(batches: Iterable[pa.RecordBatch], size: int, percent: int)
 
 
 def _pairs(keys: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["signature", "owner"])
+    """Signatures with their owners; each signature once.
+
+    Owners of one signature are tied right here: each shares a signature of
+    their own with the smallest of them. Near copies have hundreds of signatures in
+    common and need a single tie, and one that very many texts have is one row a batch.
+    """
+    key, owner = np.concatenate(keys), np.concatenate(owners)
+    order = np.argsort(key, kind="stable")
+    key, owner = key[order], owner[order]
+    first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    least = np.minimum.reduceat(owner, first)
+    hub = np.repeat(least, np.diff(np.append(first, len(key))))
+    ties = np.unique(np.stack((hub, owner), 1)[hub != owner], axis=0)
+    tie = mix(mix(ties[:, 0].view(np.uint64)) + ties[:, 1].view(np.uint64))
+    # Back in the order of the texts, where runs of one owner take little room.
+    back = np.argsort(order[first])
+    key = np.concatenate((key[first][back], tie, tie)).view(np.int64)
+    owner = np.concatenate((least[back], ties[:, 0], ties[:, 1]))
+    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(owner)], ["signature", "owner"])
+
+
+def _ties(rows: DataFrame, key: str, node: str) -> DataFrame:
+    """(src, dst): each node tied to the smallest of its key, by way of the smallest in its share of the key's rows."""
+    share = F.pmod(F.xxhash64(node), F.lit(SHARES))
+    near = materialize(rows.select(key, F.col(node).alias("src"), F.min(node).over(Window.partitionBy(key, share)).alias("dst")))
+    minima = near.select(key, F.col("dst").alias("src")).distinct()
+    far = minima.select("src", F.min("src").over(Window.partitionBy(key)).alias("dst"))
+    return near.select("src", "dst").unionByName(far)
 
 
 def _element_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, elements in enumerate(shingle_sets(batch.column("text"), size)):
             owner = pa.array(np.full(len(elements), batch.column("id")[row].as_py(), np.int64))
-            n = pa.array(np.full(len(elements), len(elements), np.int64))
-            yield pa.RecordBatch.from_arrays([owner, n, pa.array(elements.view(np.int64))], ["id", "n", "element"])
+            yield pa.RecordBatch.from_arrays([owner, pa.array(elements.view(np.int64))], ["id", "element"])
 
 
-def _split_clusters(texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _split_clusters(texts: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
     """(id, cluster) of the texts that may link with another one; linked texts share a cluster.
 
     Linked sets have at least ``percent`` of each one's elements in common. Put
@@ -151,17 +179,18 @@ def _split_clusters(texts: DataFrame, words: int, percent: int) -> DataFrame:
     many elements from it to the end. Only elements up to there tie texts
     together, and elements of a single text tie nothing.
     """
-    elements = texts.mapInArrow(lambda b: _element_rows(b, words), "id long, n long, element long")
+    elements = texts.mapInArrow(lambda b: _element_rows(b, words), "id long, element long")
     times = elements.groupBy("element").agg(F.count("*").alias("times")).filter("times > 1")
     rare = (
         elements.join(times, "element")
-        .groupBy("id", "n")
+        .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("times", "element"))).alias("shared"))
+        .join(sizes, "id")
         .withColumn("first", F.size("shared") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
         .filter("first > 0")
         .select("id", F.explode(F.slice("shared", F.lit(1), F.col("first"))["element"]).alias("element"))
     )
-    roots = component_roots(rare.select(F.col("id").alias("src"), F.min("id").over(Window.partitionBy("element")).alias("dst")))
+    roots = component_roots(_ties(rare, "element", "id"))
     return roots.unionByName(roots.select(F.col("component").alias("node"), "component").distinct()).toDF("id", "cluster")
 
 
@@ -235,17 +264,17 @@ def similar_texts(documents: DataFrame, id_col: str, text_col: str, words: int =
         texts.mapInArrow(lambda b: _profiles(b, words), "id long, n_shingles long, high long, low long")
     )
     sets = materialize(
-        profiles.filter("n_shingles > 0").groupBy("high", "low").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        profiles.filter("n_shingles > 0").groupBy("high", "low").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("n_shingles").alias("n"))
     )
     emitted = texts.select("text").mapInArrow(lambda b: _signature_rows(b, words, percent), "signature long, owner long")
     together = emitted.select(F.col("owner").alias("src"), F.min("owner").over(Window.partitionBy("signature")).alias("dst"))
     clusters = component_roots(together)
     clusters = materialize(clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct()))
-    members = sets.join(clusters.withColumnRenamed("node", "low"), "low").select("id", "copies", F.col("component").alias("cluster"))
+    members = sets.join(clusters.withColumnRenamed("node", "low"), "low").select("id", "copies", "n", F.col("component").alias("cluster"))
     large = members.groupBy("cluster").count().filter(F.col("count") > BLOCK).select("cluster")
-    crowded = materialize(members.join(large, "cluster", "left_semi").select("id", "copies"))
-    split = _split_clusters(texts.join(crowded.select("id").distinct(), "id"), words, percent)
-    members = materialize(members.join(large, "cluster", "left_anti").unionByName(crowded.join(split, "id")))
+    crowded = materialize(members.join(large, "cluster", "left_semi").select("id", "copies", "n"))
+    split = _split_clusters(texts.join(crowded.select("id").distinct(), "id"), crowded.select("id", "n"), words, percent)
+    members = materialize(members.join(large, "cluster", "left_anti").unionByName(crowded.join(split, "id")).drop("n"))
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
     members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     candidates = (
