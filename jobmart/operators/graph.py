@@ -43,7 +43,8 @@ def _contract(edges: DataFrame, count: int) -> DataFrame:
     """One round over ``count`` edges (src > dst)."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     lowest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("m"), F.count("*").alias("n"))
-    large = _with_lowest(both.filter("dst > src"), lowest, count).select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+    large = _with_lowest(both.filter("dst > src"), lowest, count).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    large = materialize(large.distinct())
     lowest = large.groupBy("src").agg(F.min("dst").alias("m"), F.count("*").alias("n"))
     moved = _with_lowest(large, lowest, count).filter("dst <> m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     return moved.unionByName(lowest.select("src", F.col("m").alias("dst"))).distinct()
