@@ -32,10 +32,11 @@ def with_row_key(docs: DataFrame, key: str) -> DataFrame:
     64-bit hash of id and text, so that no document is taken for another.
     """
     shared = materialize(docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias(key)))
-    clashes = F.col("doc_id").eqNullSafe(F.col(key))
-    alone = docs.join(shared, clashes, "left_anti").withColumn(key, F.col("doc_id").cast("long"))
+    by_id = F.col("doc_id").cast("long")
     if shared.isEmpty():
-        return alone
+        return docs.withColumn(key, by_id)
+    clashes = F.col("doc_id").eqNullSafe(F.col(key))
+    alone = docs.join(shared, clashes, "left_anti").withColumn(key, by_id)
     others = docs.join(shared, clashes, "left_semi").dropDuplicates(["doc_id", "text"])
     return alone.unionByName(others.withColumn(key, F.xxhash64("doc_id", "text")))
 
