@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.frames import null_safe_match, suffixed
+from ..operators.frames import null_safe_match, quoted, suffixed
 from ..operators.keys import issued_from_history, keys_from_history
 from ..operators.merge import latest_rows_per_key
 from ..sources.feeds import FEEDS, FILE_DATE, read_feed, read_title_fixes
@@ -70,7 +70,7 @@ def runs_frame(spark: SparkSession, run_dates: list[dt.date]) -> DataFrame:
 
 def with_lineage(rows: DataFrame, entity: Entity, label: str) -> DataFrame:
     return rows.select(
-        *[F.col(n) for n in entity.feed.names],
+        *quoted(entity.feed.names),
         F.lit(label).cast("string").alias(SOURCE_FILE),
         F.col(FILE_DATE).alias(INGESTION_DATE),
     )

@@ -69,7 +69,11 @@ def raw_upsert(raw: DataFrame | None, delivery: DataFrame, entity: Entity, label
 def processed_refresh(
     processed: DataFrame | None, raw: DataFrame, entity: Entity, fixes: DataFrame, run_date: dt.date
 ) -> DataFrame:
-    """The processed table after cleansing the whole raw table and upserting it."""
+    """The processed table after cleansing the whole raw table and upserting it.
+
+    Raw tables may have other names for the feed's columns; their order tells which is which.
+    """
+    raw = raw.toDF(*ENTITIES[entity.name].feed.names, *raw.columns[len(entity.feed.names) :])
     src = cleanse(entity.name, raw, fixes).withColumn(PROCESSED_DATE, F.lit(run_date))
     if processed is None:
         return src
@@ -106,14 +110,14 @@ class LayerLoader:
         spark: SparkSession,
         layout: Layout,
         deliveries: B.Deliveries,
-        entities: Sequence[str] | None = None,
+        entities: Sequence[str | Entity] | None = None,
         on_step: StepHook | None = None,
         through: str = "gold",
     ):
         self.spark = spark
         self.layout = layout
         self.d = deliveries
-        self.entities = [ENTITIES[n] for n in (entities or list(ENTITIES))]
+        self.entities = [ENTITIES[e] if isinstance(e, str) else e for e in (entities or list(ENTITIES))]
         self.on_step = on_step
         # Layers to maintain, from bronze up to and including ``through``.
         self.layers = LAYER_ORDER[: LAYER_ORDER.index(through) + 1]

@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 FILE_DATE = "file_date"
 
+#: Stands for a missing CSV value while a file is read, so that "" stays a text. Unicode has no such character.
+NO_VALUE = "\uffff"
+
 _TYPES = {"bigint": T.LongType(), "string": T.StringType(), "int": T.IntegerType(), "date": T.DateType()}
 
 
@@ -108,11 +111,19 @@ def read_title_fixes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A CSV file or folder with a header row, bound to ``schema`` by position."""
+    """A CSV file or folder with a header row, bound to ``schema`` by position.
+
+    Values may hold line breaks, and quotes written twice. A quoted empty value
+    is an empty text, a missing one is NULL.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("nullValue", NO_VALUE)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -239,12 +239,21 @@ def register_table(spark: SparkSession, layout: Layout, layer: str, table: str)
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
-def reset_layers(spark: SparkSession, layout: Layout) -> None:
+def check_apart(layout: Layout, root: str) -> None:
+    """Raise if landing files lie inside a layer, where dropping the layer would delete them."""
+    for layer in LAYERS:
+        if f"{root.rstrip('/')}/".startswith(f"{layout.location(layer)}/"):
+            raise ValueError(f"the landing root {root} lies inside the {layer} layer")
+
+
+def reset_layers(spark: SparkSession, layout: Layout, landing: str | None = None) -> None:
     """Drop the three layers with all their tables and files, then recreate them empty.
 
-    Never called by a load. Dropping a schema with CASCADE removes its
+    Never called by a load. ``landing`` names the folder of landing files, which must lie outside the layers. Dropping a schema with CASCADE removes its
     location, and every table of the layer lives inside it.
     """
+    if landing:
+        check_apart(layout, landing)
     for layer in LAYERS:
         spark.sql(f"DROP SCHEMA IF EXISTS `{layout.schema(layer)}` CASCADE")
     create_layers(spark, layout)
