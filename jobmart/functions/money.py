@@ -43,6 +43,9 @@ def detect_period(text: ColumnOrName, given: ColumnOrName) -> Column:
     return null_if_in(F.initcap(chosen), PERIOD_PLACEHOLDERS)
 
 
+DECIMAL_NUMBER = r"\A[+]?([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?\z"
+
+
 def amount_text(text: ColumnOrName) -> Column:
     """The salary text lower-cased, without currency and period words, trimmed; placeholders NULL."""
     cleaned = F.trim(F.regexp_replace(F.lower(_col(text)), AMOUNT_NOISE_PATTERN, ""))
@@ -50,9 +53,13 @@ def amount_text(text: ColumnOrName) -> Column:
 
 
 def parse_amounts(text: ColumnOrName) -> tuple[Column, Column]:
-    """(salary, max_salary) as doubles: the parts before and after the first '-', or the whole text."""
+    """(salary, max_salary) as doubles: the first two parts between '-', or the whole text. Other parts are ignored.
+
+    A part that isn't written as a decimal number is NULL, also where a cast would read it, as in ``5d``.
+    """
     amount = amount_text(text)
     has_range = amount.contains("-")
     low = F.when(has_range, F.substring_index(amount, "-", 1)).otherwise(amount)
-    high = F.when(has_range, F.regexp_replace(amount, r"\A[^-]*-", "")).otherwise(F.lit(None).cast("string"))
-    return to_number(low, "double"), to_number(high, "double")
+    high = F.when(has_range, F.substring_index(F.substring_index(amount, "-", 2), "-", -1))
+    low, high = (F.when(F.trim(part).rlike(DECIMAL_NUMBER), to_number(part, "double")) for part in (low, high))
+    return low, high

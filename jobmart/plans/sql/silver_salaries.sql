@@ -21,7 +21,7 @@ amounts AS (
 split AS (
     SELECT *,
         CASE WHEN contains(amount, '-') THEN string_split(amount, '-')[1] ELSE amount END AS low_text,
-        CASE WHEN contains(amount, '-') THEN substr(amount, strpos(amount, '-') + 1) END AS high_text
+        CASE WHEN contains(amount, '-') THEN string_split(amount, '-')[2] END AS high_text
     FROM amounts
 ),
 cleaned AS (

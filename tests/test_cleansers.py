@@ -183,3 +183,10 @@ def test_skill_rules(spark):
         6: [""],
         8: [""],
     }
+
+
+def test_a_salary_range_has_two_parts(spark):
+    texts = ["10-20-30", "10 - 20", "-500", "5d", "7-8f", "nan", "1.5", ".5-2."]
+    raw = _rows(spark, "sal_no bigint, pay_text string, currency string, pay_period string", [(i, t, None, None) for i, t in enumerate(texts)])
+    found = {texts[r["salary_id"]]: (r["salary"], r["max_salary"]) for r in cleanse_salaries(raw).collect()}
+    assert found == {"10-20-30": (10, 20), "10 - 20": (10, 20), "-500": (None, 500), "7-8f": (7, None), "1.5": (1.5, None), ".5-2.": (0.5, 2)}
