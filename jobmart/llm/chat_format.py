@@ -15,6 +15,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,25 +62,42 @@ def fingerprint(paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-def layout_of(schema: T.StructType) -> Layout:
-    """The first declared layout whose fingerprint the schema's fields have; further fields do no harm."""
+def layouts_of(schema: T.StructType) -> list[Layout]:
+    """The declared layouts whose fingerprints the schema's fields have, in their order; further fields do no harm."""
     known = {fingerprint(x.paths): x for x in LAYOUTS}
     paths = set(field_paths(schema))
-    for layout in LAYOUTS:
-        if found := known.get(fingerprint(paths.intersection(layout.paths))):
-            return found
-    raise ValueError(f"no known conversation layout has the fields {sorted(paths)}")
+    found = [known.get(fingerprint(paths.intersection(layout.paths))) for layout in LAYOUTS]
+    if not any(found):
+        raise ValueError(f"no known conversation layout has the fields {sorted(paths)}")
+    return list(dict.fromkeys(filter(None, found)))
+
+
+def _row_turns(layouts: list[Layout], schema: T.StructType) -> Column:
+    """Turns by the first layout whose fields a row all fills, or else by the first of which it fills any."""
+
+    def filled(layout: Layout) -> list[Column]:
+        names = dict.fromkeys(p.partition("[")[0].partition(".")[0] for p in layout.paths)
+        return [F.size(n) > 0 if isinstance(schema[n].dataType, T.ArrayType) else F.col(n).isNotNull() for n in names]
+
+    def first(joined) -> list[Column]:
+        return [F.when(reduce(joined, filled(x)), F.expr(x.turns).cast(f"array<{TURN}>")) for x in layouts]
+
+    return F.coalesce(*first(and_), *first(or_), F.array().cast(f"array<{TURN}>"))
 
 
 def canonical_turns(conversations: DataFrame, id_col: str) -> DataFrame:
-    """(id, turns): each conversation's turns in order."""
-    layout = layout_of(conversations.schema)
-    if layout.turns is None:
+    """(id, turns): each conversation's turns in order.
+
+    In a table that mixes layouts, the fields that a row fills decide for that
+    row. One with a turn a row can't be mixed with others.
+    """
+    layouts = layouts_of(conversations.schema)
+    if layouts[0].turns is None:
         rows = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
         grouped = conversations.groupBy(F.col(id_col).alias("id")).agg(rows.alias("rows"))
         return grouped.select("id", F.transform("rows", lambda r: F.struct(r["role"], r["text"])).cast(f"array<{TURN}>").alias("turns"))
     names = F.create_map(*(F.lit(x) for pair in ROLE_NAMES.items() for x in pair))
-    turns = F.coalesce(F.expr(layout.turns).cast(f"array<{TURN}>"), F.array().cast(f"array<{TURN}>"))
+    turns = _row_turns(layouts, conversations.schema)
     return conversations.select(
         F.col(id_col).alias("id"),
         F.transform(turns, lambda t: F.struct(F.coalesce(names[t["role"]], t["role"]).alias("role"), t["text"].alias("text"))).alias("turns"),

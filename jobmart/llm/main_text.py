@@ -44,6 +44,12 @@ BOILERPLATE_NAMES = frozenset(
     " disqus respond related recommended recommendations share sharing social subscribe subscription newsletter signup login popup modal overlay"
     " pagination pager widget toolbar tags".split()
 )
+#: Words that say where or what kind of box an element is, so that with them a name like "site-nav-list" is still the name of a menu.
+NAME_FILLERS = frozenset(
+    "area bar block bottom box btn button buttons container content desktop field first float form global group header heading holder icon icons"
+    " id in inner item items js l last layout left level link links list lists lower main mobile module new nd outer page pages panel posts"
+    " post primary region right row secondary section site small st sticky sub tabs text title top unit upper ul wrap wrapper wp".split()
+)
 CONTENT_NAMES = frozenset("article content story entry post body text main".split())
 
 #: What speaks for content (positive) or boilerplate (negative).
@@ -83,6 +89,7 @@ def _evidence(tag: str, attributes: str, inside: bool) -> tuple[float, bool, boo
     if tag in BOILERPLATE or tag == "header" and not inside:
         return IN_BOILERPLATE, False, tag == "form"
     words: set[str] = set()
+    against = False
     content = tag in CONTENT
     if attributes:
         if _HIDDEN.search(attributes):
@@ -94,11 +101,15 @@ def _evidence(tag: str, attributes: str, inside: bool) -> tuple[float, bool, boo
                     return IN_BOILERPLATE, False, value.lower() == "form"
                 content |= value.lower() in ("main", "article")
                 continue
-            words |= {w.lower() for w in _WORD.findall(value)}
+            for name in value.split():
+                own = {w.lower() for w in _WORD.findall(name)}
+                words |= own
+                # "menu-planning" is no menu: a word that says more than place or kind makes it another thing.
+                against |= bool(own & BOILERPLATE_NAMES) and own <= BOILERPLATE_NAMES | NAME_FILLERS
             content |= "articleBody" in value
     if content:
         return IN_CONTENT, True, False
-    if words & BOILERPLATE_NAMES:
+    if against:
         return IN_BOILERPLATE, False, True
     return (CONTENT_NAME if words & CONTENT_NAMES else 0.0), False, False
 

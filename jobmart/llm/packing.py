@@ -138,9 +138,9 @@ def _encoder(path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     suffix = tokenizer.model.end_of_word_suffix
     last = np.array([bool(suffix) and (tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(tokenizer.get_vocab_size())])
+    special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.I)
     known: dict[str, bytes] = {}
 
     def ids_of(text: str) -> np.ndarray:
@@ -158,6 +158,9 @@ def _encoder(path: str):
                 known[part] = ids_of(part).tobytes()
 
     def encode(text: str) -> bytes:
+        if special.search(text):
+            # A special token may join parts.
+            return ids_of(text).tobytes()
         parts = _PARTS.findall(text)
         if new := set(parts).difference(known):
             if len(known) > REMEMBERED:
