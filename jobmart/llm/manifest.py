@@ -192,6 +192,8 @@ def check_leaves(manifest: Manifest) -> DataFrame:
     try:
         many, few = (manifest.nodes.filter(F.col("node.few") == is_few) for is_few in (False, True))
         low = materialize(spark.sql(CLIMB % ("MERGE", "up IS NULL OR up.few"), leaves=manifest.leaves, nodes=many))
+        # Each step of the climb reads these few rows again, so they go into few partitions.
+        few = materialize(few.repartition(8))
         climbed = materialize(spark.sql(CLIMB % ("BROADCAST", "up IS NULL"), leaves=low, nodes=few))
     finally:
         spark.conf.set(ROW_LIMIT, before)
