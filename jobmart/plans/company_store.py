@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..operators.merge import SCD2_CURRENT, SCD2_END, SCD2_START, scd2
 from ..session import scratch_folder
 from ..sources.feeds import FILE_DATE
-from ..sources.tables import read_table, read_text, recover_table, rewrite_table, write_text
+from ..sources.tables import read_table, read_text, rewrite_table, write_text
 from .backfill import Deliveries, Snapshot, with_lineage
 from .cleanse import cleanse_companies
 from .entities import ENTITIES
@@ -43,7 +43,7 @@ class CompanyStore:
             raise ValueError(f"{self.path} holds a history already; update it")
         feed = {"company_feed": d.feed(ENTITIES["companies"], upto)}
         past = company_history(Deliveries(self.spark, feed, d.fixes, d.label), tracked=True)
-        rewrite_table(self.spark, past, self.path, [SCD2_CURRENT], staged=False)
+        rewrite_table(self.spark, past, self.path, [SCD2_CURRENT])
         self._done(upto)
 
     def update(self, d: Deliveries) -> list[dt.date]:
@@ -51,7 +51,6 @@ class CompanyStore:
 
         A delivery merged twice changes nothing, so a stopped update is simply run again.
         """
-        recover_table(self.spark, self.path)
         last = self.loaded_through()
         days = [x for x in d.dates(["company_feed"]) if last is None or x > last]
         for day in days:

@@ -9,13 +9,16 @@ paths run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.frames import quoted
 from ..session import scratch_folder
-from ..sources.tables import Layout, LoadStopped, exists, read_table, register_table, remove, reset_layers
+from ..sources.tables import Layout, LoadStopped, read_table, register_table, reset_layers
 from . import backfill as B
-from .entities import ENTITIES
+from .entities import ENTITIES, Entity
 from ..operators.merge import scd1
 from .cleanse import cleanse
 from .load import LayerLoader, raw_upsert, table_of
@@ -57,8 +60,15 @@ def table_summary(spark: SparkSession, loader: LayerLoader) -> DataFrame:
     return out
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+def _compare(before: DataFrame, after: DataFrame) -> tuple[int, int, bool]:
+    """Rows before and after, and whether both hold the same rows equally often; each side is read once."""
+    columns = quoted(before.columns)
+    sides = before.select(*columns, F.lit(1).alias("_b"), F.lit(0).alias("_a")).union(
+        after.select(*columns, F.lit(0).alias("_b"), F.lit(1).alias("_a"))
+    )
+    counts = sides.groupBy(*columns).agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
+    found = counts.agg(F.sum("_b"), F.sum("_a"), F.count_if(F.col("_b") != F.col("_a"))).first()
+    return found[0] or 0, found[1] or 0, found[2] == 0
 
 
 def replay_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -74,36 +84,22 @@ def replay_delivery(spark: SparkSession, root: str) -> DataFrame:
         loader.read(e, layer).write.mode("overwrite").parquet(path)
         before[table] = spark.read.parquet(path)
     loader.reload_latest(runs[-1])
-    rows = []
-    for layer, table, e in loader.tables():
-        after = loader.read(e, layer)
-        b = before[table]
-        rows.append((table, b.count(), after.count(), _same(b, after.select(*b.columns))))
+    rows = [(table, *_compare(before[table], loader.read(e, layer))) for layer, table, e in loader.tables()]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, same boolean")
 
 
 def restart_after_stop(spark: SparkSession, root: str, stop_at: str = "staged:dim_jobs") -> DataFrame:
     """Stop the latest delivery's load midway, run it again, and compare with the uninterrupted result.
 
-    ``stop_at`` names the step: ``after:<table>`` stops after a table is
-    stored; ``staged:<table>`` stops once the new contents are staged (for a
-    fully rewritten table, as if its overwrite had died halfway: the old
-    files are gone and only the staged copy is complete); for a raw table,
-    ``committed:<table>`` stops after its touched partitions were replaced
-    but before emptied partitions were cleared.
+    ``stop_at`` names the step: ``staged:<table>`` stops once the new rows are
+    written but not in use yet, ``committed:<table>`` (raw tables) once they
+    are, and ``after:<table>`` when the catalog knows them too.
     """
     d = B.Deliveries.from_dir(spark, root)
     layout = fresh_layout(spark, "restart")
-    fired = []
 
     def hook(step: str, path: str) -> None:
-        if step == stop_at and not fired:
-            fired.append(step)
-            full_rewrite = not step.split(":", 1)[1].startswith("raw_")
-            if step.startswith("staged:") and full_rewrite and exists(spark, path):
-                # The table's own folder was written by this run; removing it
-                # leaves the state of an overwrite that died halfway.
-                remove(spark, path)
+        if step == stop_at:
             raise LoadStopped(step)
 
     loader = LayerLoader(spark, layout, d)
@@ -113,14 +109,18 @@ def restart_after_stop(spark: SparkSession, root: str, stop_at: str = "staged:di
     try:
         loader.load_delivery(runs[-1])
     except LoadStopped:
-        pass
-    loader.on_step = None
+        loader.on_step = None
+    else:
+        raise ValueError(f"no step is named {stop_at}")
     loader.load_delivery(runs[-1])
-    rows = []
-    for layer, table, e in loader.tables():
-        stored = loader.read(e, layer)
-        expected = _expected_state(d, e, layer, runs)
-        rows.append((table, stored.count(), _same(stored, expected.select(*stored.columns))))
+
+    def check(item: tuple[str, str, Entity]) -> tuple[str, int, bool]:
+        layer, table, e = item
+        count, _, same = _compare(loader.read(e, layer), _expected_state(d, e, layer, runs))
+        return table, count, same
+
+    with ThreadPoolExecutor(6) as pool:
+        rows = list(pool.map(check, loader.tables()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, same boolean")
 
 

@@ -10,9 +10,10 @@ then the six dimension loads, each with the delivery's date as run date:
 * dimension: the whole processed table gets surrogate keys (existing rows keep
   theirs) and is upserted on the natural key.
 
-Every table update is a staged rewrite (see ``sources.tables``), so a load
-that stops midway can simply be run again from its start: each step is
-idempotent, and a half-written table is restored from its staged copy.
+Every table update ends in one switch to a new version (see ``sources.tables``),
+and each step is idempotent, so a load that stops midway can simply be run
+again from its start. The tables of a layer don't depend on each other and are
+loaded at the same time.
 
 ``load_history`` writes the states ``plans.backfill`` computes for many
 deliveries in one pass, which equal loading them one by one.
@@ -23,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +34,10 @@ from ..operators.merge import replace_children, scd1
 from ..sources.feeds import FILE_DATE
 from ..sources.tables import (
     Layout,
+    StepHook,
     create_layers,
     read_table,
     read_text,
-    recover_table,
     register_table,
     rewrite_table,
     upsert_partitions,
@@ -50,8 +52,6 @@ LAYER_ORDER = ("bronze", "silver", "gold")
 # Per dimension, the highest surrogate key ever issued, kept in this folder of the gold layer.
 ISSUED_DIR = "_issued"
 
-StepHook = Callable[[str, str], None]
-
 
 def table_of(entity: Entity, layer: str) -> str:
     return {"bronze": entity.raw_table, "silver": entity.processed_table, "gold": entity.dim_table}[layer]
@@ -137,11 +137,9 @@ class LayerLoader:
     def run_dates(self) -> list[dt.date]:
         return self.d.dates([e.feed.name for e in self.entities])
 
-    def _store(self, entity: Entity, layer: str, df: DataFrame, staged: bool = True) -> DataFrame:
+    def _store(self, entity: Entity, layer: str, df: DataFrame) -> DataFrame:
         table = table_of(entity, layer)
-        out = rewrite_table(
-            self.spark, df, self.path(entity, layer), [PARTITION_COLUMN[layer]], self.on_step, table, staged
-        )
+        out = rewrite_table(self.spark, df, self.path(entity, layer), [PARTITION_COLUMN[layer]], self.on_step, table)
         register_table(self.spark, self.layout, layer, table)
         if self.on_step is not None:
             self.on_step(f"after:{table}", self.path(entity, layer))
@@ -162,12 +160,10 @@ class LayerLoader:
     def _upsert_raw(self, entity: Entity, rows: DataFrame) -> DataFrame:
         """Upsert delivered rows into the raw table, rewriting only the date partitions they touch."""
         table = entity.raw_table
-        register_table(self.spark, self.layout, "bronze", table)
         out = upsert_partitions(
             self.spark,
             rows,
             self.path(entity, "bronze"),
-            self.layout.qualified("bronze", table),
             list(entity.feed_key),
             INGESTION_DATE,
             self.on_step,
@@ -178,9 +174,10 @@ class LayerLoader:
             self.on_step(f"after:{table}", self.path(entity, "bronze"))
         return out
 
-    def recover(self) -> list[str]:
-        """Restore every half-written table from its staged copy; returns the restored tables."""
-        return [t for layer, t, e in self.tables() if recover_table(self.spark, self.path(e, layer))]
+    def _each_entity(self, step: Callable[[Entity], object]) -> None:
+        """Run a step for all entities at once. An error is raised when the others are done."""
+        with ThreadPoolExecutor(len(self.entities)) as pool:
+            list(pool.map(step, self.entities))
 
     # -- loads
 
@@ -195,29 +192,28 @@ class LayerLoader:
 
     def _load(self, file_dates: dict[str, dt.date], run_date: dt.date) -> None:
         """Load the named delivery of each feed, then refresh what follows from the raw tables."""
-        self.recover()
-        for e in self.entities:
-            if e.feed.name not in file_dates:
-                continue
-            delivery = self.d.feed(e).filter(F.col(FILE_DATE) == F.lit(file_dates[e.feed.name]))
-            self._upsert_raw(e, B.with_lineage(delivery, e, self.d.label))
-        if "silver" not in self.layers:
-            return
-        for e in self.entities:
+
+        def load_raw(e: Entity) -> None:
+            if e.feed.name in file_dates:
+                delivery = self.d.feed(e).filter(F.col(FILE_DATE) == F.lit(file_dates[e.feed.name]))
+                self._upsert_raw(e, B.with_lineage(delivery, e, self.d.label))
+
+        def refresh_processed(e: Entity) -> None:
             raw = self.read(e, "bronze")
-            if raw is None:
-                continue
-            self._store(e, "silver", processed_refresh(self.read(e, "silver"), raw, e, self.d.fixes, run_date))
-        if "gold" not in self.layers:
-            return
-        for e in self.entities:
+            if raw is not None:
+                self._store(e, "silver", processed_refresh(self.read(e, "silver"), raw, e, self.d.fixes, run_date))
+
+        def refresh_dimension(e: Entity) -> None:
             processed = self.read(e, "silver")
-            if processed is None:
-                continue
-            issued = self.issued(e)
-            stored = self._store(e, "gold", dimension_refresh(self.read(e, "gold"), processed, e, run_date, issued))
-            top = stored.agg(F.max(e.surrogate)).first()[0]
-            self._set_issued(e, max(issued, int(top or 0)))
+            if processed is not None:
+                issued = self.issued(e)
+                stored = self._store(e, "gold", dimension_refresh(self.read(e, "gold"), processed, e, run_date, issued))
+                top = stored.agg(F.max(e.surrogate)).first()[0]
+                self._set_issued(e, max(issued, int(top or 0)))
+
+        for layer, step in zip(LAYER_ORDER, (load_raw, refresh_processed, refresh_dimension), strict=True):
+            if layer in self.layers:
+                self._each_entity(step)
 
     def load_history(self, upto: dt.date | None = None) -> list[dt.date]:
         """Write the layer states after every delivery up to ``upto`` in one pass per table.
@@ -227,18 +223,16 @@ class LayerLoader:
         runs = [r for r in self.run_dates() if upto is None or r <= upto]
         if not runs:
             return runs
-        # History states are computed from the feeds alone, so they are written
-        # straight to the tables; a stopped history load is simply run again.
-        for e in self.entities:
-            self._store(e, "bronze", B.raw_state(self.d, e, upto), staged=False)
+
+        def load_dimension(e: Entity) -> None:
+            self._store(e, "gold", B.dimension_state(self.d, e, runs, upto, processed=self.read(e, "silver")))
+            self._set_issued(e, B.issued_keys(self.d, e, upto))
+
+        self._each_entity(lambda e: self._store(e, "bronze", B.raw_state(self.d, e, upto)))
         if "silver" in self.layers:
-            for e in self.entities:
-                self._store(e, "silver", B.processed_state(self.d, e, runs, upto), staged=False)
+            self._each_entity(lambda e: self._store(e, "silver", B.processed_state(self.d, e, runs, upto)))
         if "gold" in self.layers:
-            for e in self.entities:
-                processed = self.read(e, "silver")
-                self._store(e, "gold", B.dimension_state(self.d, e, runs, upto, processed=processed), staged=False)
-                self._set_issued(e, B.issued_keys(self.d, e, upto))
+            self._each_entity(load_dimension)
         return runs
 
     def load_all(self) -> list[dt.date]:

@@ -1,18 +1,24 @@
-"""Layer tables on plain Parquet: layout, staged rewrites, catalog registration.
-
-Without a table format there is no atomic MERGE. A table update therefore
-writes the new contents to a staging folder first and then overwrites the
-table, or the partitions it touches, from that copy. A note beside the copies
-names the one in use, and ``recover_table`` finishes a replacement that was
-stopped midway before the next load. Tables live inside their layer's location, so
-dropping a layer removes its files with it.
+"""Layer tables on plain Parquet: layout, versions, small-file merges, catalog registration.
+
+An update writes its rows once, into a new ``_write=<id>`` folder of the table,
+and then adds a small version file that lists the folders in use. Adding that
+file is the switch: a load that stops earlier leaves the table as it was, one
+that stops later leaves it updated, and in both cases it can simply be run
+again. A version may use partitions of earlier writes, so an upsert writes only
+the partitions it touches. One load at a time may change a table.
+
+Tables live inside their layer's location, so dropping a layer removes its
+files with it.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +27,18 @@ from pyspark.sql import types as T
 from ..operators.frames import quoted
 
 LAYERS = ("bronze", "silver", "gold")
-SCHEMA_FILE = "_schema.json"
-STAGING = "_staging"
-PENDING = "_pending.json"
+VERSIONS = "_versions"
+# The folder level above a table's partitions; it tells the writes apart.
+WRITE = "_write"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A partition gets one file for each started 128 MB.
+FILE_BYTES = 128 * 1024 * 1024
+
+# The write folders of this process: the only ones that it may delete.
+_own_writes: set[str] = set()
+
+# Called with the name of a step and the table's path, after the step.
+StepHook = Callable[[str, str], None]
 
 
 @dataclass(frozen=True)
@@ -108,110 +123,195 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 # ---------------------------------------------------------------- tables
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table read by path with its recorded schema, or None if it was never written."""
-    text = read_text(spark, f"{path}/{SCHEMA_FILE}")
-    if text is None:
-        return None
-    schema = T.StructType.fromJson(json.loads(text))
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: its schema, partition columns, and the folders that hold its rows, relative to the table."""
 
+    schema: T.StructType
+    partition_by: tuple[str, ...]
+    folders: tuple[str, ...]
 
-def _staging_root(path: str) -> str:
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/{STAGING}/{name}"
 
+def _version_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, f"{path}/{VERSIONS}")
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(n for n in names if n.endswith(".json") and not n.startswith((".", "_")))
 
-def _begin_commit(spark: SparkSession, path: str, copy: str, touched_only: bool) -> None:
-    """Note which complete staged copy is about to replace the table, or the partitions it holds."""
-    write_text(spark, f"{_staging_root(path)}/{PENDING}", json.dumps({"copy": copy.rpartition("/")[2], "touched_only": touched_only}))
+
+def table_version(spark: SparkSession, path: str) -> Version | None:
+    """The current state of the table at ``path``, or None if it was never written."""
+    files = _version_files(spark, path)
+    if not files:
+        return None
+    found = json.loads(read_text(spark, f"{path}/{VERSIONS}/{files[-1]}"))
+    return Version(T.StructType.fromJson(found["schema"]), tuple(found["partition_by"]), tuple(found["folders"]))
 
 
-def _end_commit(spark: SparkSession, path: str) -> None:
-    write_text(spark, f"{_staging_root(path)}/{PENDING}", "{}")
+def _switch(spark: SparkSession, path: str, version: Version) -> None:
+    """Make ``version`` the table's current state, by a rename of its complete file."""
+    files = _version_files(spark, path)
+    number = int(files[-1].split(".")[0]) + 1 if files else 1
+    text = {"schema": version.schema.jsonValue(), "partition_by": version.partition_by, "folders": version.folders}
+    draft = f"{path}/{VERSIONS}/_{uuid.uuid4().hex}"
+    write_text(spark, draft, json.dumps(text))
+    fs, source = _fs(spark, draft)
+    if not fs.rename(source, _fs(spark, f"{path}/{VERSIONS}/{number:010d}.json")[1]):
+        raise OSError(f"version {number} of {path} could not be stored")
 
 
-def _commit(spark: SparkSession, path: str, copy: str, touched_only: bool) -> None:
-    """Put a staged copy in the place of the table, or of the partitions it holds. Doing it twice does no harm."""
-    rows, parts = read_table(spark, copy), _partitions_of(spark, copy)
-    if touched_only:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
-    else:
-        _write(rows, path, parts)
-    write_text(spark, f"{path}/{SCHEMA_FILE}", read_text(spark, f"{copy}/{SCHEMA_FILE}"))
-    write_text(spark, f"{path}/_partitions.json", json.dumps(parts))
+def _read_folders(spark: SparkSession, path: str, version: Version, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], version.schema)
+    schema = T.StructType([*version.schema.fields, T.StructField(WRITE, T.StringType())])
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{f}" for f in folders))
+    return rows.select(*quoted(version.schema.names))
 
 
-def recover_table(spark: SparkSession, path: str) -> bool:
-    """Finish a replacement that was stopped midway, from the copy it had begun with; True if there was one."""
-    pending = json.loads(read_text(spark, f"{_staging_root(path)}/{PENDING}") or "{}")
-    if not pending:
-        return False
-    _commit(spark, path, f"{_staging_root(path)}/{pending['copy']}", pending["touched_only"])
-    _end_commit(spark, path)
-    return True
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path`` in its current state, or None if it was never written."""
+    version = table_version(spark, path)
+    return None if version is None else _read_folders(spark, path, version, version.folders)
 
 
-def _partitions_of(spark: SparkSession, path: str) -> list[str]:
-    meta = read_text(spark, f"{path}/_partitions.json")
-    return json.loads(meta) if meta else []
+def _write(df: DataFrame, path: str, partition_by: Sequence[str]) -> list[str]:
+    """Write rows into a new folder of the table; returns the folders that hold them, relative to the table."""
+    spark = df.sparkSession
+    name = f"{WRITE}={uuid.uuid4().hex}"
+    _own_writes.add(f"{path}/{name}")
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path}/{name}")
+    folders = [name]
+    for _ in partition_by:
+        folders = [f"{f}/{d.rpartition('/')[2]}" for f in folders for d in list_dirs(spark, f"{path}/{f}")]
+    return folders
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _few_files(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of a partition together; adaptive execution splits a partition too large for one task."""
+    return df.hint("rebalance", *(F.col(f"`{c}`") for c in partition_by)) if partition_by else df
 
 
-def _layout_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Range-partition on the table's partition column, so each task writes few folders.
+def rewrite_table(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str], on_step: StepHook | None = None, step_name: str = ""
+) -> DataFrame:
+    """Replace a table's contents with ``df``, which may read the table itself; returns the stored table."""
+    folders = _write(_few_files(df, partition_by), path, partition_by)
+    if on_step is not None:
+        on_step(f"staged:{step_name}", path)
+    _switch(spark, path, Version(df.schema, tuple(partition_by), tuple(folders)))
+    return read_table(spark, path)
 
-    Ranges over (partition column, all other columns) split even one huge
-    partition value across tasks.
-    """
-    if not partition_by:
-        return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = [c for c in df.columns if c not in partition_by][:2]
-    return df.repartitionByRange(n, *[f"`{c}`" for c in [*partition_by, *spread]])
 
+def _partition_folder(column: str, value) -> str:
+    return f"{column}={NULL_PARTITION if value is None else value}"
 
-def rewrite_table(
+
+def upsert_partitions(
     spark: SparkSession,
-    df: DataFrame,
+    source: DataFrame,
     path: str,
-    partition_by: list[str],
-    on_step=None,
+    keys: list[str],
+    partition_col: str,
+    on_step: StepHook | None = None,
     step_name: str = "",
-    staged: bool = True,
 ) -> DataFrame:
-    """Replace a table's contents with ``df`` through a staged copy; returns the stored table.
+    """Upsert ``source`` into a table partitioned by a date, writing only the partitions it touches.
 
-    ``df`` may read the table itself: it is materialised in the staging folder
-    before the table is overwritten. With ``staged=False`` (for contents that
-    do not read the table, and that a rerun recomputes from the same inputs)
-    the table is overwritten directly.
+    A partition is touched when it holds a stored row whose key (NULL equal
+    to NULL) is in ``source``, or when ``source`` writes into it. The new
+    version uses the other partitions where they are.
     """
-    schema_json = json.dumps(df.schema.jsonValue())
-    if not staged:
-        _write(_layout_for_write(df, partition_by), path, partition_by)
-        write_text(spark, f"{path}/{SCHEMA_FILE}", schema_json)
-        write_text(spark, f"{path}/_partitions.json", json.dumps(partition_by))
-        return read_table(spark, path)
-    staging = f"{_staging_root(path)}/{uuid.uuid4().hex}"
-    _write(_layout_for_write(df, partition_by), staging, partition_by)
-    write_text(spark, f"{staging}/{SCHEMA_FILE}", schema_json)
-    write_text(spark, f"{staging}/_partitions.json", json.dumps(partition_by))
-    _begin_commit(spark, path, staging, touched_only=False)
+    old = table_version(spark, path)
+    if old is None:
+        return rewrite_table(spark, source, path, [partition_col], on_step, step_name)
+    target = _read_folders(spark, path, old, old.folders)
+    src_keys = source.select(*[F.col(f"`{k}`").alias(f"{k}_s") for k in keys]).distinct()
+
+    def same_key(stored: DataFrame):
+        return reduce(and_, (stored[f"`{k}`"].eqNullSafe(src_keys[f"`{k}_s`"]) for k in keys))
+
+    hit = target.join(src_keys, same_key(target), "left_semi").select(partition_col).distinct()
+    # One value per partition date: bounded by the calendar, not by the data.
+    days = hit.unionByName(source.select(partition_col).distinct()).distinct().collect()
+    touched = {_partition_folder(partition_col, r[0]) for r in days}
+    if not touched:
+        return target
+    affected = [f for f in old.folders if f.rpartition("/")[2] in touched]
+    stored = _read_folders(spark, path, old, affected)
+    merged = stored.join(src_keys, same_key(stored), "left_anti").unionByName(source.select(*quoted(target.columns)))
+    written = _write(_few_files(merged, [partition_col]), path, [partition_col])
     if on_step is not None:
         on_step(f"staged:{step_name}", path)
-    _commit(spark, path, staging, touched_only=False)
-    _end_commit(spark, path)
-    remove(spark, staging)
+    _switch(spark, path, replace(old, folders=(*(f for f in old.folders if f not in affected), *written)))
+    if on_step is not None:
+        on_step(f"committed:{step_name}", path)
     return read_table(spark, path)
 
 
+# ---------------------------------------------------------------- small files
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Per folder in use, the number of its data files and their bytes."""
+    version = table_version(spark, path)
+    out = {}
+    for folder in version.folders if version else ():
+        fs, p = _fs(spark, f"{path}/{folder}")
+        sizes = [s.getLen() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
+        out[folder] = (len(sizes), sum(sizes))
+    return out
+
+
+def merge_small_files(
+    spark: SparkSession, path: str, on_step: StepHook | None = None, step_name: str = "", file_bytes: int = FILE_BYTES
+) -> list[str]:
+    """Give each partition one file per started ``file_bytes``; returns the partitions rewritten.
+
+    Partitions that have no more files than that stay as they are, so a second run writes nothing.
+    """
+    old = table_version(spark, path)
+    files = data_files(spark, path)
+    wanted = {f: -(-size // file_bytes) for f, (_, size) in files.items()}
+    loose = [f for f, (count, _) in files.items() if count > wanted[f]]
+    if not loose:
+        return []
+    # Partitions that need as many files go together: one write per file count, nearly always one in all.
+    written = []
+    for count in sorted({wanted[f] for f in loose}):
+        rows = _read_folders(spark, path, old, [f for f in loose if wanted[f] == count])
+        part = F.pmod(F.xxhash64(*quoted(rows.columns)), F.lit(count)) if count > 1 else F.lit(0)
+        tasks = max(1, min(len(loose) * count, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        written += _write(rows.repartition(tasks, *(F.col(f"`{c}`") for c in old.partition_by), part), path, old.partition_by)
+    if on_step is not None:
+        on_step(f"staged:{step_name}", path)
+    _switch(spark, path, replace(old, folders=(*(f for f in old.folders if f not in loose), *written)))
+    return loose
+
+
+def remove_unused_files(spark: SparkSession, path: str) -> list[str]:
+    """Delete what no current row of the table needs; returns the unused folders that are left.
+
+    Only folders this process wrote are deleted. Those of earlier processes are
+    returned, since another reader may still be on them. Don't call it while
+    a query reads an older state of the table.
+    """
+    version = table_version(spark, path)
+    used = set(version.folders if version else ())
+    left = []
+    for folder in list_dirs(spark, path):
+        name = folder.rpartition("/")[2]
+        if not name.startswith(f"{WRITE}="):
+            continue
+        parts = [f"{name}/{d.rpartition('/')[2]}" for d in list_dirs(spark, folder)] if version and version.partition_by else []
+        unused = [name] if name not in used and used.isdisjoint(parts) else [f for f in parts if f not in used]
+        for f in unused:
+            if f"{path}/{name}" in _own_writes:
+                remove(spark, f"{path}/{f}")
+            else:
+                left.append(f)
+    return left
+
+
 # ---------------------------------------------------------------- catalog
 
 
@@ -222,21 +322,26 @@ def create_layers(spark: SparkSession, layout: Layout) -> None:
 
 
 def register_table(spark: SparkSession, layout: Layout, layer: str, table: str) -> None:
-    """Attach a stored table to the catalog at its location, with all its partitions."""
-    name = layout.qualified(layer, table)
-    path = layout.path(layer, table)
-    if spark.catalog.tableExists(f"{layout.schema(layer)}.{table}"):
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        df = read_table(spark, path)
-        if df is None:
-            return
-        parts = _partitions_of(spark, path)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        part_clause = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part_clause} LOCATION '{path}'")
-    if _partitions_of(spark, path):
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    """Attach a stored table's current state to the catalog, with all its partitions. No data are written or moved."""
+    name, path = layout.qualified(layer, table), layout.path(layer, table)
+    version = table_version(spark, path)
+    if version is None:
+        return
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in version.schema.fields)
+    create = f"CREATE TABLE {name} ({columns}) USING parquet"
+    # The table is external: dropping it removes the catalog entry only.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if not version.partition_by:
+        spark.sql(f"{create} LOCATION '{path}/{version.folders[0]}'")
+        return
+    spark.sql(f"{create} PARTITIONED BY ({', '.join(f'`{c}`' for c in version.partition_by)}) LOCATION '{path}'")
+    parts = []
+    for folder in version.folders:
+        values = [part.split("=", 1) for part in folder.split("/")[1:]]
+        spec = ", ".join(f"`{c}` = " + ("NULL" if v == NULL_PARTITION else f"'{v}'") for c, v in values)
+        parts.append(f"PARTITION ({spec}) LOCATION '{path}/{folder}'")
+    if parts:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
 
 
 def check_apart(layout: Layout, root: str) -> None:
@@ -265,64 +370,3 @@ def table_or_empty(spark: SparkSession, path: str, like: DataFrame, key: str, ke
     if df is not None:
         return df
     return like.select(F.lit(None).cast(key_type).alias(key), *quoted(like.columns)).limit(0)
-
-
-def upsert_partitions(
-    spark: SparkSession,
-    source: DataFrame,
-    path: str,
-    table: str,
-    keys: list[str],
-    partition_col: str,
-    on_step=None,
-    step_name: str = "",
-) -> DataFrame:
-    """Upsert ``source`` into a partitioned table, rewriting only the partitions it touches.
-
-    A partition is touched when it holds a stored row whose key (NULL equal
-    to NULL) is in ``source``, or when ``source`` writes into it. Touched
-    partitions get their surviving rows plus the new ones through a staged
-    copy and a dynamic partition overwrite; a touched partition left without
-    rows is emptied with a static ``INSERT OVERWRITE`` of no rows. Each step
-    recomputes from the stored state, so a rerun after a stop converges to the
-    same table. ``table`` is the catalog name of the stored table.
-    """
-    target = read_table(spark, path)
-    if target is None:
-        return rewrite_table(spark, source, path, [partition_col], on_step, step_name)
-    src_keys = source.select(*[F.col(f"`{k}`").alias(f"{k}_s") for k in keys]).distinct()
-    cond = None
-    for k in keys:
-        part = target[f"`{k}`"].eqNullSafe(src_keys[f"`{k}_s`"])
-        cond = part if cond is None else cond & part
-    hit = target.join(src_keys, cond, "left_semi").select(partition_col).distinct()
-    # One value per partition date: bounded by the calendar, not by the data.
-    touched = {r[0] for r in hit.unionByName(source.select(partition_col).distinct()).collect()}
-    if not touched:
-        return target
-    in_touched = target.filter(F.col(partition_col).isin(list(touched)))
-    kept = in_touched.join(src_keys, cond, "left_anti")
-    delta = kept.unionByName(source.select(*quoted(target.columns)))
-    staging = f"{_staging_root(path)}/{uuid.uuid4().hex}"
-    _write(_layout_for_write(delta, [partition_col]), staging, [partition_col])
-    write_text(spark, f"{staging}/{SCHEMA_FILE}", json.dumps(target.schema.jsonValue()))
-    write_text(spark, f"{staging}/_partitions.json", json.dumps([partition_col]))
-    filled = {r[0] for r in read_table(spark, staging).select(partition_col).distinct().collect()}
-    _begin_commit(spark, path, staging, touched_only=True)
-    if on_step is not None:
-        on_step(f"staged:{step_name}", path)
-    if filled:
-        _commit(spark, path, staging, touched_only=True)
-    _end_commit(spark, path)
-    if on_step is not None:
-        on_step(f"committed:{step_name}", path)
-    for value in sorted(touched - filled):
-        empty_cols = ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in target.schema.fields if f.name != partition_col
-        )
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = '{value.isoformat()}') "
-            f"SELECT {empty_cols} WHERE false"
-        )
-    remove(spark, staging)
-    return read_table(spark, path)

@@ -10,7 +10,16 @@ import tempfile
 import pytest
 
 from jobmart.sources.feeds import JOB_FEED, SKILL_FEED, FeedSchemaError, check_feed, read_landing_batch
-from jobmart.sources.tables import read_table, recover_table, rewrite_table, table_or_empty, upsert_partitions
+from jobmart.sources import tables
+from jobmart.sources.tables import (
+    data_files,
+    merge_small_files,
+    read_table,
+    remove_unused_files,
+    rewrite_table,
+    table_or_empty,
+    upsert_partitions,
+)
 
 
 def test_csv_binds_by_position_and_json_by_name(spark):
@@ -56,40 +65,86 @@ class Stopped(RuntimeError):
     pass
 
 
-def _stop(step, path):
-    raise Stopped
+def _stop_at(name):
+    def hook(step, path):
+        if step.startswith(name):
+            raise Stopped
 
+    return hook
 
-def test_the_newest_of_several_stopped_writes_is_restored(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="table-"), "raw")
-    day = dt.date(2026, 1, 5)
-
-    def rows(text):
-        return spark.createDataFrame([(1, text, day)], "k bigint, v string, day date")
 
-    rewrite_table(spark, rows("first"), path, ["day"])
-    for text in ("second", "third", "fourth"):
-        with pytest.raises(Stopped):
-            rewrite_table(spark, rows(text), path, ["day"], on_step=_stop)
-    assert recover_table(spark, path) and not recover_table(spark, path)
-    assert [r["v"] for r in read_table(spark, path).collect()] == ["fourth"]
+DAYS = [dt.date(2026, 1, d) for d in (5, 6, 7)]
+SCHEMA = "k bigint, v string, day date"
 
 
-def test_a_partition_lost_in_a_stopped_upsert_comes_back(spark):
+def _table(spark, rows):
     path = os.path.join(tempfile.mkdtemp(prefix="table-"), "raw")
-    days = [dt.date(2026, 1, d) for d in (5, 6)]
-    schema = "k bigint, v string, day date"
-    rewrite_table(spark, spark.createDataFrame([(1, "a", days[0]), (2, "b", days[0]), (3, "c", days[1])], schema), path, ["day"])
+    rewrite_table(spark, spark.createDataFrame(rows, SCHEMA), path, ["day"])
+    return path
+
 
-    def stop_after_delete(step, folder):
-        # What a stop between Spark's delete and its rename leaves behind.
-        for name in os.listdir(f"{folder}/day=2026-01-05"):
-            os.remove(f"{folder}/day=2026-01-05/{name}")
-        raise Stopped
+def _rows(spark, path):
+    return sorted(((r["k"], r["v"], r["day"]) for r in read_table(spark, path).collect()), key=str)
 
-    change = spark.createDataFrame([(1, "new", days[0])], schema)
+
+def test_stopped_rewrites_leave_the_table_as_it_was(spark):
+    path = _table(spark, [(1, "first", DAYS[0])])
+    for text in ("second", "third"):
+        with pytest.raises(Stopped):
+            rewrite_table(spark, spark.createDataFrame([(1, text, DAYS[0])], SCHEMA), path, ["day"], on_step=_stop_at("staged"))
+        assert _rows(spark, path) == [(1, "first", DAYS[0])]
+    # A rewrite may read the table that it replaces.
+    rewrite_table(spark, read_table(spark, path).selectExpr("k + 1 AS k", "v", "day"), path, ["day"])
+    assert _rows(spark, path) == [(2, "first", DAYS[0])]
+
+
+@pytest.mark.parametrize("step", ["staged", "committed"])
+def test_a_stopped_upsert_can_be_run_again(spark, step):
+    before = [(1, "a", DAYS[0]), (2, "b", DAYS[0]), (3, "c", DAYS[1]), (None, "d", DAYS[2])]
+    path = _table(spark, before)
+    change = spark.createDataFrame([(1, "new", DAYS[0]), (3, "new", DAYS[0]), (None, "new", DAYS[0])], SCHEMA)
+    after = sorted([(1, "new", DAYS[0]), (2, "b", DAYS[0]), (3, "new", DAYS[0]), (None, "new", DAYS[0])], key=str)
+    with pytest.raises(Stopped):
+        upsert_partitions(spark, change, path, ["k"], "day", on_step=_stop_at(step))
+    assert _rows(spark, path) == (sorted(before, key=str) if step == "staged" else after)
+    upsert_partitions(spark, change, path, ["k"], "day")
+    assert _rows(spark, path) == after
+
+
+def test_an_upsert_leaves_other_partitions_where_they_are(spark):
+    path = _table(spark, [(1, "a", DAYS[0]), (2, "b", DAYS[1])])
+    before = set(data_files(spark, path))
+    upsert_partitions(spark, spark.createDataFrame([(1, "new", DAYS[0])], SCHEMA), path, ["k"], "day")
+    assert [f[-10:] for f in before & set(data_files(spark, path))] == ["2026-01-06"]
+
+
+def test_small_files_merge_without_a_change_of_rows(spark):
+    path = _table(spark, [(0, "x", DAYS[0])])
+    many = spark.range(300).selectExpr("id % 50 AS k", "'x' AS v", "date_add(date'2026-01-05', cast(id % 2 AS int)) AS day").repartition(6)
+    folders = tables._write(many, path, ["day"])
+    tables._switch(spark, path, tables.Version(many.schema, ("day",), tuple(folders)))
+    rows = _rows(spark, path)
+    assert {n for n, _ in data_files(spark, path).values()} == {6}
     with pytest.raises(Stopped):
-        upsert_partitions(spark, change, path, "unused", ["k"], "day", on_step=stop_after_delete)
-    assert recover_table(spark, path)
-    upsert_partitions(spark, change, path, "unused", ["k"], "day")
-    assert sorted((r["k"], r["v"]) for r in read_table(spark, path).collect()) == [(1, "new"), (2, "b"), (3, "c")]
+        merge_small_files(spark, path, on_step=_stop_at("staged"))
+    assert _rows(spark, path) == rows
+    assert len(merge_small_files(spark, path)) == 2
+    assert remove_unused_files(spark, path) == []
+    assert _rows(spark, path) == rows and len(rows) == 300
+    assert [n for n, _ in data_files(spark, path).values()] == [1, 1]
+    assert merge_small_files(spark, path) == []
+    # A partition above the size limit keeps several files.
+    size = min(b for _, b in data_files(spark, path).values())
+    folders = tables._write(many, path, ["day"])
+    tables._switch(spark, path, tables.Version(many.schema, ("day",), tuple(folders)))
+    merge_small_files(spark, path, file_bytes=2 * size)
+    assert _rows(spark, path) == rows
+    assert all(1 <= n < 6 for n, _ in data_files(spark, path).values())
+
+
+def test_only_files_of_this_process_are_deleted(spark, monkeypatch):
+    path = _table(spark, [(1, "old", DAYS[0])])
+    monkeypatch.setattr(tables, "_own_writes", set())
+    rewrite_table(spark, spark.createDataFrame([(1, "new", DAYS[0])], SCHEMA), path, ["day"])
+    assert len(remove_unused_files(spark, path)) == 1
+    assert _rows(spark, path) == [(1, "new", DAYS[0])]
