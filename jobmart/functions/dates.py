@@ -14,6 +14,9 @@ setting, so a bad text gives NULL and the row stays.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,10 +48,21 @@ def is_date_placeholder(c: ColumnOrName) -> Column:
     return F.lower(_col(c)).isin(list(DATE_PLACEHOLDERS))
 
 
-def parse_post_date(c: ColumnOrName) -> Column:
-    """The standard posting-date rule; returns a DateType column."""
+def _exact_widths(layout: str) -> str:
+    """A pattern for a layout's texts: one or two digits for ``M`` and ``d``, else as many as the layout has letters."""
+    widths = {"M": "[0-9]{1,2}", "MMM": r"\p{L}+", "MMMM": r"\p{L}+", "d": "[0-9]{1,2}"}
+    parts = re.findall(r"M+|d+|y+|[^Mdy]+", layout)
+    return r"\A" + "".join(widths.get(p) or (f"[0-9]{{{len(p)}}}" if p[0] in "Mdy" else re.escape(p)) for p in parts) + r"\z"
+
+
+def parse_post_date(c: ColumnOrName, more_layouts: Sequence[str] = ()) -> Column:
+    """The standard posting-date rule; returns a DateType column.
+
+    ``more_layouts`` are tried after the standard ones, such as ``M/d/yyyy`` for days and months without padding.
+    """
     expanded = expand_two_digit_year(c)
-    parsed = F.coalesce(*[F.try_to_date(expanded, fmt) for fmt in POST_DATE_FORMATS])
+    more = [F.when(expanded.rlike(_exact_widths(fmt)), F.try_to_date(expanded, fmt)) for fmt in more_layouts]
+    parsed = F.coalesce(*[F.try_to_date(expanded, fmt) for fmt in POST_DATE_FORMATS], *more)
     return F.when(is_date_placeholder(expanded), F.lit(None).cast("date")).otherwise(parsed)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +16,8 @@ PESO_MARKERS = ("php", "₱")
 DOLLAR_MARKERS = ("usd", "$")
 
 # Words and signs removed from a lower-cased salary text before reading the amount,
-# as one left-to-right alternation (so "month" loses "mo" first and then "nth").
-AMOUNT_NOISE_PATTERN = r"php|₱|usd|\$|per|mo|month|/|nth"
+# in one left-to-right pass (so "month" loses "mo" first and then "nth").
+AMOUNT_NOISE = ("php", "₱", "usd", "$", "per", "mo", "month", "/", "nth")
 
 # Salary texts that, once cleaned, mean "no amount".
 AMOUNT_PLACEHOLDERS = ("na", "unknown", "n/a", "??")
@@ -46,18 +49,18 @@ def detect_period(text: ColumnOrName, given: ColumnOrName) -> Column:
 DECIMAL_NUMBER = r"\A[+]?([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?\z"
 
 
-def amount_text(text: ColumnOrName) -> Column:
+def amount_text(text: ColumnOrName, noise: Sequence[str] = AMOUNT_NOISE) -> Column:
     """The salary text lower-cased, without currency and period words, trimmed; placeholders NULL."""
-    cleaned = F.trim(F.regexp_replace(F.lower(_col(text)), AMOUNT_NOISE_PATTERN, ""))
+    cleaned = F.trim(F.regexp_replace(F.lower(_col(text)), "|".join(map(re.escape, noise)), ""))
     return null_if_in(cleaned, AMOUNT_PLACEHOLDERS)
 
 
-def parse_amounts(text: ColumnOrName) -> tuple[Column, Column]:
+def parse_amounts(text: ColumnOrName, noise: Sequence[str] = AMOUNT_NOISE) -> tuple[Column, Column]:
     """(salary, max_salary) as doubles: the first two parts between '-', or the whole text. Other parts are ignored.
 
     A part that isn't written as a decimal number is NULL, also where a cast would read it, as in ``5d``.
     """
-    amount = amount_text(text)
+    amount = amount_text(text, noise)
     has_range = amount.contains("-")
     low = F.when(has_range, F.substring_index(amount, "-", 1)).otherwise(amount)
     high = F.when(has_range, F.substring_index(F.substring_index(amount, "-", 2), "-", -1))

@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 REGION_PLACEHOLDERS = ("na", "?")
 # Country values (compared exactly) that become NULL.
 COUNTRY_PLACEHOLDERS = ("###", "")
+# Lower-cased cities that lie in the Philippines: those that start or end with "ph".
+PHILIPPINE_CITY = r"\Aph|ph\z"
 
 
-def apply_location_rules(df: DataFrame, city: str = "city_name", region: str = "region", country: str = "country") -> DataFrame:
+def apply_location_rules(
+    df: DataFrame, city: str = "city_name", region: str = "region", country: str = "country", philippine_city: str = PHILIPPINE_CITY
+) -> DataFrame:
     """Rewrite the three location columns of ``df`` by the six ordered location rules."""
     c_city, c_region, c_country = F.col(city), F.col(region), F.col(country)
     low_city = F.lower(c_city)
 
-    # 1. A city that starts or ends with "ph" lies in the Philippines.
-    df = df.withColumn(country, F.when(low_city.startswith("ph") | low_city.endswith("ph"), F.lit("Philippines")).otherwise(c_country))
+    # 1. Some city names tell that they lie in the Philippines.
+    df = df.withColumn(country, F.when(low_city.rlike(philippine_city), F.lit("Philippines")).otherwise(c_country))
     # 2. A Philippine country code puts the row in APAC.
     low_country = F.lower(F.col(country))
     df = df.withColumn(region, F.when(low_country.startswith("ph"), F.lit("APAC")).otherwise(c_region))

@@ -39,6 +39,7 @@ class Deliveries:
     feeds: dict[str, DataFrame]
     fixes: DataFrame
     label: str = ""
+    rules: C.Rules = C.STANDARD_RULES
     _dates: dict[str, list[dt.date]] = field(default_factory=dict)
 
     @classmethod
@@ -85,7 +86,7 @@ def raw_state(d: Deliveries, entity: Entity, upto: dt.date | None = None) -> Dat
 def _salary_state(d: Deliveries, runs: list[dt.date], upto: dt.date | None) -> DataFrame:
     entity = ENTITIES["salaries"]
     rows = with_lineage(d.feed(entity, upto), entity, d.label)
-    cleaned = C.cleanse_salaries(rows)
+    cleaned = C.cleanse_salaries(rows, d.rules)
     kept = latest_rows_per_key(cleaned, ["salary_id"], order_col=INGESTION_DATE)
     kept_dates = suffixed(kept.select("salary_id", INGESTION_DATE).distinct(), ["salary_id"], "_k")
     delivered = d.feed(entity, upto).select(F.col("sal_no").alias("salary_id"), F.col(FILE_DATE)).distinct()
@@ -114,7 +115,7 @@ def processed_state(d: Deliveries, entity: Entity, runs: list[dt.date], upto: dt
     if entity.name == "salaries":
         return _salary_state(d, runs, upto)
     raw = raw_state(d, entity, upto)
-    out = C.cleanse(entity.name, raw, d.fixes)
+    out = C.cleanse(entity.name, raw, d.fixes, rules=d.rules)
     return out.withColumn(PROCESSED_DATE, F.lit(runs[-1]))
 
 
@@ -122,7 +123,7 @@ def _history(d: Deliveries, entity: Entity, upto: dt.date | None) -> tuple[DataF
     """Per natural key and load, the processed row count after the load, and the parent loads."""
     feed = d.feed(entity, upto)
     if entity.name == "salaries":
-        rows = C.cleanse_salaries(with_lineage(feed, entity, d.label))
+        rows = C.cleanse_salaries(with_lineage(feed, entity, d.label), d.rules)
         changes = rows.groupBy("salary_id", F.col(INGESTION_DATE).alias("run")).agg(F.count(F.lit(1)).alias("n"))
         return changes, changes.select("salary_id", "run")
     if entity.name == "skills":

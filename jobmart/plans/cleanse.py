@@ -10,6 +10,7 @@ always starts from raw rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from ..functions import (
     title_case,
     to_number,
 )
+from ..functions.money import AMOUNT_NOISE
+from ..functions.places import PHILIPPINE_CITY
 from ..operators.frames import move_last
 from .entities import INGESTION_DATE, SOURCE_FILE
 
@@ -51,6 +54,21 @@ INDUSTRY_PLACEHOLDERS = ("n/a", "###", "?")
 DESCRIPTION_NOISE = ("🎉", "apply", "&128512;")
 
 
+@dataclass(frozen=True)
+class Rules:
+    """The rule lists that users may replace with their own; the defaults are the standard rules."""
+
+    # Texts deleted from a salary before its amount is read, in one pass.
+    amount_noise: tuple[str, ...] = AMOUNT_NOISE
+    # Date layouts tried after the standard ones.
+    more_date_layouts: tuple[str, ...] = ()
+    # Pattern of the lower-cased city names that put a row in the Philippines.
+    philippine_city: str = PHILIPPINE_CITY
+
+
+STANDARD_RULES = Rules()
+
+
 def cleanse_companies(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     size = null_if_in(F.col("size_band"), SIZE_PLACEHOLDERS, trim=True)
     low, high = split_range(size, "int")
@@ -89,21 +107,21 @@ def corrected_titles(df: DataFrame, title_col: str, fixes: DataFrame, max_broadc
     return joined.withColumn(title_col, F.coalesce(F.col("_right"), F.col(title_col))).drop("_wrong", "_right")
 
 
-def cleanse_jobs(raw: DataFrame, fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def cleanse_jobs(raw: DataFrame, fixes: DataFrame, carry: Sequence[str] = (), rules: Rules = STANDARD_RULES) -> DataFrame:
     df = raw.select(
         F.col("job_no").alias("job_id"),
         title_case(F.col("title"), trim=True).alias("job_title"),
         F.col("comp_no").alias("company_id"),
         F.col("loc_no").alias("location_id"),
         F.col("sal_no").alias("salary_id"),
-        iso_date(parse_post_date(F.col("posted"))).alias("post_date"),
+        iso_date(parse_post_date(F.col("posted"), rules.more_date_layouts)).alias("post_date"),
         *LINEAGE,
         *carry,
     )
     return move_last(corrected_titles(df, "job_title", fixes), [*LINEAGE, *carry])
 
 
-def cleanse_locations(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def cleanse_locations(raw: DataFrame, carry: Sequence[str] = (), rules: Rules = STANDARD_RULES) -> DataFrame:
     df = raw.select(
         F.col("loc_no").alias("location_id"),
         F.col("city").alias("city_name"),
@@ -112,12 +130,12 @@ def cleanse_locations(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         *LINEAGE,
         *carry,
     )
-    return apply_location_rules(df)
+    return apply_location_rules(df, philippine_city=rules.philippine_city)
 
 
-def salary_rows(raw: DataFrame) -> DataFrame:
+def salary_rows(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Per-row salary parsing, before duplicate and empty rows are dropped."""
-    salary, max_salary = parse_amounts(F.col("pay_text"))
+    salary, max_salary = parse_amounts(F.col("pay_text"), rules.amount_noise)
     currency = detect_currency(F.col("pay_text"))
     return raw.select(
         F.col("sal_no").alias("salary_id"),
@@ -130,9 +148,9 @@ def salary_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def cleanse_salaries(raw: DataFrame) -> DataFrame:
+def cleanse_salaries(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Parse salaries, then drop exact duplicates and rows with neither amount."""
-    return salary_rows(raw).dropDuplicates().dropna(how="all", subset=["salary", "max_salary"])
+    return salary_rows(raw, rules).dropDuplicates().dropna(how="all", subset=["salary", "max_salary"])
 
 
 def cleanse_skills(raw: DataFrame) -> DataFrame:
@@ -144,20 +162,18 @@ def cleanse_skills(raw: DataFrame) -> DataFrame:
     ).select("job_id", "skills_array", F.explode("skills_array").alias("skill"), *LINEAGE)
 
 
-def cleanse(entity_name: str, raw: DataFrame, fixes: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
-    """Dispatch to the entity's cleanser; ``carry`` names extra columns to keep at the end."""
+def cleanse(
+    entity_name: str, raw: DataFrame, fixes: DataFrame | None = None, carry: Sequence[str] = (), rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Dispatch to the entity's cleanser; ``carry`` names extra columns to keep at the end (not for salaries and skills)."""
     if entity_name == "jobs":
         if fixes is None:
             raise ValueError("jobs need the title correction dictionary")
-        return cleanse_jobs(raw, fixes, carry)
+        return cleanse_jobs(raw, fixes, carry, rules)
+    if entity_name == "locations":
+        return cleanse_locations(raw, carry, rules)
+    if entity_name in ("companies", "descriptions"):
+        return {"companies": cleanse_companies, "descriptions": cleanse_descriptions}[entity_name](raw, carry)
     if carry:
-        return {"companies": cleanse_companies, "descriptions": cleanse_descriptions, "locations": cleanse_locations}[
-            entity_name
-        ](raw, carry)
-    return {
-        "companies": cleanse_companies,
-        "descriptions": cleanse_descriptions,
-        "locations": cleanse_locations,
-        "salaries": cleanse_salaries,
-        "skills": cleanse_skills,
-    }[entity_name](raw)
+        raise ValueError(f"{entity_name} can't carry other columns")
+    return cleanse_salaries(raw, rules) if entity_name == "salaries" else cleanse_skills(raw)

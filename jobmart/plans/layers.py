@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.frames import quoted
 from ..session import scratch_folder
-from ..sources.tables import Layout, LoadStopped, read_table, register_table, reset_layers
+from ..sources.tables import Layout, LoadStopped, attach_layers, read_table, reset_layers
 from . import backfill as B
 from .entities import ENTITIES, Entity
 from ..operators.merge import scd1
@@ -133,23 +133,17 @@ def _expected_state(d: B.Deliveries, e, layer: str, runs) -> DataFrame:
 
 
 def reopen_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Load everything, forget the catalog entries, and attach the stored tables again."""
+    """Load everything, then attach the stored tables in a new session whose catalog doesn't know them."""
     d = B.Deliveries.from_dir(spark, root)
     layout = fresh_layout(spark, "reopen")
     loader = LayerLoader(spark, layout, d)
-    loader.load_history()
-    seen = {table: loader.read(e, layer).count() for layer, table, e in loader.tables()}
-    for layer, table, _ in loader.tables():
-        # Dropping an external table removes the catalog entry only; the files stay.
-        spark.sql(f"DROP TABLE IF EXISTS {layout.qualified(layer, table)}")
-    rows = []
-    for layer, table, _ in loader.tables():
-        register_table(spark, layout, layer, table)
-        n = spark.table(layout.qualified(layer, table)).count()
-        if n != seen[table]:
-            raise AssertionError(f"{table}: {n} rows after reattach, {seen[table]} before")
-        rows.append((layer, table, n))
-    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+    loader.load_all()
+    seen = {(layer, table): loader.read(e, layer).count() for layer, table, e in loader.tables()}
+    later, names = spark.newSession(), Layout(layout.root, f"{layout.prefix}again_")
+    counts = {(layer, table): later.table(names.qualified(layer, table)).count() for layer, table in attach_layers(later, names)}
+    if counts != seen:
+        raise AssertionError(f"rows before {seen}, after {counts}")
+    return spark.createDataFrame([(*k, n) for k, n in counts.items()], "layer string, table_name string, row_count bigint")
 
 
 def reset_layers_job(spark: SparkSession, root: str) -> DataFrame:

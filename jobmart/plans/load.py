@@ -36,15 +36,17 @@ from ..sources.tables import (
     Layout,
     StepHook,
     create_layers,
+    merge_small_files,
     read_table,
     read_text,
     register_table,
+    remove_unused_files,
     rewrite_table,
     upsert_partitions,
     write_text,
 )
 from . import backfill as B
-from .cleanse import cleanse
+from .cleanse import STANDARD_RULES, Rules, cleanse
 from .entities import ENTITIES, INGESTION_DATE, LAST_UPDATED, PROCESSED_DATE, Entity
 
 PARTITION_COLUMN = {"bronze": INGESTION_DATE, "silver": PROCESSED_DATE, "gold": LAST_UPDATED}
@@ -67,14 +69,19 @@ def raw_upsert(raw: DataFrame | None, delivery: DataFrame, entity: Entity, label
 
 
 def processed_refresh(
-    processed: DataFrame | None, raw: DataFrame, entity: Entity, fixes: DataFrame, run_date: dt.date
+    processed: DataFrame | None,
+    raw: DataFrame,
+    entity: Entity,
+    fixes: DataFrame,
+    run_date: dt.date,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The processed table after cleansing the whole raw table and upserting it.
 
     Raw tables may have other names for the feed's columns; their order tells which is which.
     """
     raw = raw.toDF(*ENTITIES[entity.name].feed.names, *raw.columns[len(entity.feed.names) :])
-    src = cleanse(entity.name, raw, fixes).withColumn(PROCESSED_DATE, F.lit(run_date))
+    src = cleanse(entity.name, raw, fixes, rules=rules).withColumn(PROCESSED_DATE, F.lit(run_date))
     if processed is None:
         return src
     if entity.parent_key:
@@ -179,6 +186,19 @@ class LayerLoader:
         with ThreadPoolExecutor(len(self.entities)) as pool:
             list(pool.map(step, self.entities))
 
+    def compact(self) -> None:
+        """Merge the small files of each partition, and delete files of this process that no table uses any more."""
+
+        def compact_table(item: tuple[str, str, Entity]) -> None:
+            layer, table, e = item
+            path = self.path(e, layer)
+            if merge_small_files(self.spark, path, self.on_step, table):
+                register_table(self.spark, self.layout, layer, table)
+            remove_unused_files(self.spark, path)
+
+        with ThreadPoolExecutor(len(self.entities)) as pool:
+            list(pool.map(compact_table, self.tables()))
+
     # -- loads
 
     def load_delivery(self, file_date: dt.date, run_date: dt.date | None = None) -> None:
@@ -201,7 +221,8 @@ class LayerLoader:
         def refresh_processed(e: Entity) -> None:
             raw = self.read(e, "bronze")
             if raw is not None:
-                self._store(e, "silver", processed_refresh(self.read(e, "silver"), raw, e, self.d.fixes, run_date))
+                fresh = processed_refresh(self.read(e, "silver"), raw, e, self.d.fixes, run_date, self.d.rules)
+                self._store(e, "silver", fresh)
 
         def refresh_dimension(e: Entity) -> None:
             processed = self.read(e, "silver")

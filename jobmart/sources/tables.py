@@ -344,6 +344,19 @@ def register_table(spark: SparkSession, layout: Layout, layer: str, table: str)
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(parts)}")
 
 
+def attach_layers(spark: SparkSession, layout: Layout) -> list[tuple[str, str]]:
+    """Attach every table stored under the layers' locations to the catalog; returns (layer, table) pairs.
+
+    The folders alone tell which tables there are, so any session can go on with them.
+    """
+    create_layers(spark, layout)
+    folders = [(layer, f.rpartition("/")[2]) for layer in LAYERS for f in list_dirs(spark, layout.location(layer))]
+    found = [(layer, table) for layer, table in folders if table_version(spark, layout.path(layer, table)) is not None]
+    for layer, table in found:
+        register_table(spark, layout, layer, table)
+    return found
+
+
 def check_apart(layout: Layout, root: str) -> None:
     """Raise if landing files lie inside a layer, where dropping the layer would delete them."""
     for layer in LAYERS:
