@@ -248,6 +248,30 @@ def upsert_partitions(
     return read_table(spark, path)
 
 
+def delete_rows(spark: SparkSession, path: str, doomed: DataFrame, key: str, on_step: StepHook | None = None, step_name: str = "") -> None:
+    """Remove the rows whose ``key`` is among the values in the one column of ``doomed``.
+
+    The table has one partition column, a date. Only partitions that hold such rows are written again.
+    """
+    old = table_version(spark, path)
+    if old is None:
+        return
+    (day,) = old.partition_by
+    doomed = doomed.toDF("_doomed")
+    target = _read_folders(spark, path, old, old.folders)
+    days = target.join(doomed, target[f"`{key}`"] == doomed["_doomed"], "left_semi").select(day).distinct().collect()
+    touched = {_partition_folder(day, r[0]) for r in days}
+    affected = [f for f in old.folders if f.rpartition("/")[2] in touched]
+    if not affected:
+        return
+    stored = _read_folders(spark, path, old, affected)
+    kept = stored.join(doomed, stored[f"`{key}`"] == doomed["_doomed"], "left_anti")
+    written = _write(_few_files(kept, [day]), path, [day])
+    if on_step is not None:
+        on_step(f"staged:{step_name}", path)
+    _switch(spark, path, replace(old, folders=(*(f for f in old.folders if f not in affected), *written)))
+
+
 # ---------------------------------------------------------------- small files
 
 

@@ -11,6 +11,7 @@ from jobmart.plans.entities import ENTITIES
 from jobmart.plans.load import LayerLoader
 from jobmart.plans.maintenance import load_missed_delivery, partition_figures
 from jobmart.plans.posting_records import store_posting_records
+from jobmart.plans.retention import expire_postings
 from jobmart.sources.tables import Layout, LoadStopped, attach_layers
 
 D1, D2, D3 = (dt.date(2026, 1, d) for d in (5, 6, 7))
@@ -141,3 +142,41 @@ def test_wide_postings_repeat_and_lose_nothing(spark, deliveries, tmp_path):
     assert one["skills"] == ["go", "sql"] and one["description_text"].strip() == "build"
     assert rows[None]["skills"] == [] and rows[None]["company_name"] is None and rows[None]["description_text"] is None
     assert rows[2]["city_name"] is None and rows[2]["salary"] is None
+
+
+def test_expired_postings_leave_all_layers_also_after_a_stop(spark, deliveries, tmp_path):
+    loader = LayerLoader(spark, Layout(str(tmp_path), "expire_test_"), deliveries)
+    for day in (D1, D2, D3):
+        loader.load_delivery(day)
+    before = _contents(loader)
+
+    def hook(step, path):
+        if step == "staged:raw_jobs":
+            raise LoadStopped(step)
+
+    loader.on_step = hook
+    with pytest.raises(LoadStopped):
+        expire_postings(loader, D3)
+    loader.on_step = None
+    for _ in range(2):
+        expire_postings(loader, D3)
+        after = _contents(loader)
+        removed = {t: len(before[t]) - len(after[t]) for t in before if before[t] != after[t]}
+        # Job 1 goes, with its salary; job 2, the job without an id, and all companies and locations stay.
+        assert removed == {
+            **{f"{layer}_jobs": 1 for layer in ("raw", "processed", "dim")},
+            **{f"{layer}_descriptions": 1 for layer in ("raw", "processed", "dim")},
+            "raw_skills": 1,
+            # Three skills and the two empty tokens between their delimiters.
+            "processed_skills": 5,
+            "dim_skills": 5,
+            "raw_salaries": 2,
+            "processed_salaries": 1,
+            "dim_salaries": 1,
+        }
+        assert all(set(after[t]) <= set(before[t]) for t in before)
+    assert not [p for p in tmp_path.glob("*/*_jobs/_write=*/*/*.parquet") if "data engineer" in str(spark.read.parquet(str(p)).collect()).lower()]
+    top = loader.issued(ENTITIES["jobs"])
+    loader.load_delivery(D1)
+    keys = {r["job_id"]: r["dim_job_key"] for r in loader.read(ENTITIES["jobs"], "gold").collect()}
+    assert keys[1] == top + 1
