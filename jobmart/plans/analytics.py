@@ -17,13 +17,6 @@ from ..operators.ranking import group_quantiles, top_k_per_group
 from .backfill import Snapshot
 from .cleanse import cleanse, cleanse_companies
 
-BROADCAST_ROWS = 100_000
-
-
-def _small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if a count shows it is small; otherwise leave the join to a shuffle."""
-    return F.broadcast(df) if df.count() <= limit else df
-
 
 def _posting_counts(jobs: DataFrame, by: str) -> DataFrame:
     """Per ``by`` id: rows with a job id and distinct job ids."""
@@ -129,7 +122,7 @@ def jobs_per_location(spark: SparkSession, root: str) -> DataFrame:
     p, l = s.processed("jobs"), s.processed("locations")
     per_job = p.filter(F.col("job_id").isNotNull()).groupBy("location_id", "job_id").agg(F.count(F.lit(1)).alias("_n"))
     places = l.filter(F.col("location_id").isNotNull()).select(F.col("location_id").alias("_lid"), "country", "region").distinct()
-    joined = per_job.join(_small(places), per_job["location_id"] == F.col("_lid"), "left")
+    joined = per_job.join(places, per_job["location_id"] == F.col("_lid"), "left")
     return joined.groupBy("country", "region").agg(
         F.sum("_n").cast("long").alias("jobs"), F.countDistinct("job_id").cast("long").alias("distinct_jobs")
     )

@@ -93,16 +93,9 @@ def cleanse_descriptions(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame
     return raw.select(F.col("job_no").alias("job_id"), text.alias("description_text"), *LINEAGE, *carry)
 
 
-def corrected_titles(df: DataFrame, title_col: str, fixes: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
-    """Replace exact matches of ``title_col`` with their correction.
-
-    The dictionary is reduced to one correction per wrong title. It is
-    broadcast only after its row count is checked; a larger dictionary joins
-    by a shuffle instead.
-    """
+def corrected_titles(df: DataFrame, title_col: str, fixes: DataFrame) -> DataFrame:
+    """Replace exact matches of ``title_col`` with their correction, one for each wrong title."""
     lookup = fixes.groupBy(F.col("wrong").alias("_wrong")).agg(F.min("right").alias("_right"))
-    if fixes.count() <= max_broadcast_rows:
-        lookup = F.broadcast(lookup)
     joined = df.join(lookup, df[title_col] == lookup["_wrong"], "left")
     return joined.withColumn(title_col, F.coalesce(F.col("_right"), F.col(title_col))).drop("_wrong", "_right")
 

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from ..operators.frames import quoted
 from ..session import scratch_folder
-from ..sources.tables import Layout, LoadStopped, attach_layers, read_table, reset_layers
+from ..sources.tables import Layout, LoadStopped, attach_layers, read_table, reset_layers, upsert_partitions
 from . import backfill as B
 from .entities import ENTITIES, Entity
-from ..operators.merge import scd1
 from .cleanse import cleanse
-from .load import LayerLoader, raw_upsert, table_of
+from .load import LayerLoader, table_of
 
 
 def fresh_layout(spark: SparkSession, purpose: str) -> Layout:
@@ -181,13 +180,10 @@ def silver_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
         first = cleanse_new_raw(loader.read(jobs, "bronze"), d.fixes)
         loader._store(jobs, "silver", first)
     last = runs[-1]
-    delivery = d.feed(jobs).filter(F.col("file_date") == F.lit(last))
-    loader._store(jobs, "bronze", raw_upsert(loader.read(jobs, "bronze"), delivery, jobs, d.label))
+    loader._upsert_raw(jobs, B.with_lineage(d.feed(jobs).filter(F.col("file_date") == F.lit(last)), jobs, d.label))
     new_raw = loader.read(jobs, "bronze").filter(F.col("ingestion_date") == F.lit(last))
-    processed = loader.read(jobs, "silver")
-    src = cleanse_new_raw(new_raw, d.fixes)
-    merged = src if processed is None else scd1(processed, src, list(jobs.natural_key))
-    return loader._store(jobs, "silver", merged)
+    fresh = cleanse_new_raw(new_raw, d.fixes)
+    return upsert_partitions(spark, fresh, loader.path(jobs, "silver"), list(jobs.natural_key), "processed_date")
 
 
 def cleanse_new_raw(raw: DataFrame, fixes: DataFrame) -> DataFrame:
