@@ -5,8 +5,11 @@ every word. A window's MinHash signature is cut into bands, and a template with
 an equal band is a candidate. At the standard settings a window that holds four
 fifths of a template's word triples misses it in all bands less than once in
 100,000 times. A candidate counts when the window really holds that share of the
-template's triples. Stretches without any template triple can hold no template
-and get no signature.
+template's triples. Windows with too few template triples for that get no
+signature.
+
+Templates are the short notices below and the full licence texts in the folder
+``licences``, named by their licence ids.
 
 Licences share much of their wording, so one notice can hold enough of several
 templates. The one with most triples there names it.
@@ -17,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +101,12 @@ NOTICES = (
 )
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """The full licence texts by licence id."""
+    files = sorted((resources.files(__package__) / "licences").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files]
+
+
 def _triples(words: np.ndarray) -> np.ndarray:
     n = max(0, len(words) - WORDS + 1)
     total = np.zeros(n, np.uint64)
@@ -117,14 +127,36 @@ def _bands(lows: np.ndarray) -> np.ndarray:
     return key
 
 
+def _lowest(values: np.ndarray, size: int) -> np.ndarray:
+    """The lowest value of each window of ``size`` rows, by windows of doubling size."""
+    width = 1
+    while 2 * width <= size:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    rest = size - width
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
+@dataclass
+class Group:
+    """The templates of one length in triples."""
+
+    width: int
+    members: list[int]
+    known: np.ndarray
+    # A window with fewer places of known triples can't hold enough of any member.
+    needed: int
+
+
 @dataclass
 class Templates:
-    """Notices ready for matching, by their length in triples."""
+    """Notices ready for matching; the groups with the least places needed come first."""
 
     licences: list[str]
     triples: list[np.ndarray]
     bands: np.ndarray
     known: np.ndarray
+    groups: list[Group]
 
     @classmethod
     def of(cls, notices: Iterable[tuple[str, str]]) -> Templates:
@@ -133,30 +165,35 @@ class Templates:
         if short := [t for t, x in zip(texts, triples, strict=True) if not len(x)]:
             raise ValueError(f"a notice needs at least {WORDS} words: {short}")
         bands = np.stack([_bands(mix(t[:, None] ^ _SEEDS).min(axis=0)) for t in triples])
-        return cls(list(names), triples, bands, np.unique(np.concatenate(triples)))
+        groups = []
+        for width in {len(t) for t in triples}:
+            members = [i for i, t in enumerate(triples) if len(t) == width]
+            # Repeats of a triple in the template all count when the window holds it once.
+            fewest = min(len(np.unique(triples[i])) for i in members) - int((1 - CONTAINED) * width + 1e-9)
+            groups.append(Group(width, members, np.unique(np.concatenate([triples[i] for i in members])), max(1, fewest)))
+        groups.sort(key=lambda g: (g.needed, g.width))
+        return cls(list(names), triples, bands, np.unique(np.concatenate(triples)), groups)
 
     def find(self, words: np.ndarray) -> list[tuple[int, int, float]]:
         """(template, first triple, share of it found), one for each notice."""
         text = _triples(words)
         if not len(text):
             return []
-        at = np.minimum(np.searchsorted(self.known, text), len(self.known) - 1)
-        hits = np.flatnonzero(self.known[at] == text)
-        if not len(hits):
-            return []
+        hits = _places_of(self.known, text)
         found = []
-        for width in sorted({len(t) for t in self.triples}):
-            group = [i for i, t in enumerate(self.triples) if len(t) == width]
-            gap = np.flatnonzero(np.diff(hits) > 2 * width) + 1
-            for run in np.split(hits, gap):
-                begin, end = max(0, run[0] - width + 1), min(len(text), run[-1] + width)
-                for first in range(begin, end, 4096):
-                    part = text[first : min(end, first + 4096 + width - 1)]
-                    found += [(i, first + start, share) for i, start, share in self._windows(part, width, group)]
+        for group in self.groups:
+            if group.needed > len(hits):
+                break
+            for first, last in _dense_starts(hits[_places_of(group.known, text[hits])], group, len(text)):
+                for start in range(first, last + 1, 4096):
+                    part = text[start : min(last + 1, start + 4096) + group.width - 1]
+                    found += [(i, start + at, share) for i, at, share in self._windows(part, group)]
         best: list[tuple[int, int, float]] = []
         for i, start, share in sorted(found):
             if best and best[-1][0] == i and start < best[-1][1] + len(self.triples[i]):
-                if share > best[-1][2]:
+                # Of equal windows, one that begins as the template does shows the place.
+                opening = self.triples[i][0]
+                if share > best[-1][2] or (share == best[-1][2] and text[start] == opening != text[best[-1][1]]):
                     best[-1] = (i, start, share)
             else:
                 best.append((i, start, share))
@@ -172,32 +209,67 @@ class Templates:
                 chosen.append((i, start, share))
         return sorted(chosen)
 
-    def _windows(self, part: np.ndarray, width: int, group: list[int]) -> Iterator[tuple[int, int, float]]:
-        size = min(width, len(part))
-        hashed = mix(part[:, None] ^ _SEEDS)
-        lows = np.lib.stride_tricks.sliding_window_view(hashed, size, axis=0).min(axis=-1)
-        keys = _bands(lows)
-        for i in group:
-            for start in np.flatnonzero((keys == self.bands[i]).any(axis=1)):
-                share = float(np.isin(self.triples[i], part[start : start + size]).mean())
-                if share >= CONTAINED:
-                    yield i, int(start), share
+    def _windows(self, part: np.ndarray, group: Group) -> Iterator[tuple[int, int, float]]:
+        size = min(group.width, len(part))
+        keys = _bands(_lowest(mix(part[:, None] ^ _SEEDS), size))
+        for i in group.members:
+            starts = np.flatnonzero((keys == self.bands[i]).any(axis=1))
+            if len(starts):
+                shares = _shares(self.triples[i], part, size)[starts]
+                for at in np.flatnonzero(shares >= CONTAINED):
+                    yield i, int(starts[at]), float(shares[at])
+
+
+def _places_of(known: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Where the text has one of the known triples, which are sorted."""
+    return np.flatnonzero(known[np.minimum(np.searchsorted(known, text), len(known) - 1)] == text)
+
+
+def _dense_starts(hits: np.ndarray, group: Group, length: int) -> Iterator[tuple[int, int]]:
+    """First and last start of each run of windows that have enough of the group's triples."""
+    if len(hits) < group.needed:
+        return
+    begin, end = hits[: len(hits) - group.needed + 1], hits[group.needed - 1 :]
+    dense = end - begin < group.width
+    firsts = np.maximum(0, end[dense] - group.width + 1)
+    lasts = np.minimum(begin[dense], max(0, length - group.width))
+    if len(firsts):
+        gaps = np.flatnonzero(firsts[1:] > lasts[:-1] + 1)
+        yield from zip(firsts[[0, *(gaps + 1)]].tolist(), lasts[[*gaps, -1]].tolist(), strict=True)
+
+
+def _shares(template: np.ndarray, part: np.ndarray, size: int) -> np.ndarray:
+    """For each window of ``size`` triples, the exact share of the template's triples in it."""
+    distinct, counts = np.unique(template, return_counts=True)
+    places = _places_of(distinct, part)
+    which = np.searchsorted(distinct, part[places])
+    order = np.argsort(which, kind="stable")
+    places, which = places[order], which[order]
+    # A place tells only for the windows that begin after the triple's place before it.
+    before = np.full(len(places), -1)
+    again = np.flatnonzero(which[1:] == which[:-1]) + 1
+    before[again] = places[again - 1]
+    change = np.zeros(len(part) + 1, np.int64)
+    np.add.at(change, np.maximum(before + 1, places - size + 1), counts[which])
+    np.subtract.at(change, places + 1, counts[which])
+    return np.cumsum(change)[: len(part) - size + 1] / len(template)
 
 
 _PLACES = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _EXPRESSION = re.compile(rb"[ \t]*:[ \t]*(\(*[\w.-]*\w\+?\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.-]*\w\+?\)*)*)")
 
 
-def scan_licences(documents: DataFrame, id_col: str, text_col: str, notices: Iterable[tuple[str, str]] = NOTICES) -> DataFrame:
+def scan_licences(documents: DataFrame, id_col: str, text_col: str, notices: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """One row for each notice found: the id, ``licence``, ``start`` and ``end`` (code points) and ``contained``.
 
+    ``notices`` are (licence id, text) pairs; by default the short notices and full texts of this module.
     ``contained`` is the share of the template's word triples in the window.
-    Where windows overlap, the best one of a template counts, the first of equal
-    ones, and of similar templates the one with most triples there. ``licence``
+    Where windows overlap, the best one of a template counts, of equal ones the first that
+    begins with the template's first words, and of similar templates the one with most triples there. ``licence``
     of an SPDX line is the expression it gives. Documents without a notice, null and empty texts give no row. Repeated
     documents repeat their rows. Other columns are ignored.
     """
-    templates = Templates.of(notices)
+    templates = Templates.of(notices or (*NOTICES, *full_texts()))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from jobmart.llm.license_scan import NOTICES, scan_licences
+from jobmart.llm.license_scan import CONTAINED, NOTICES, Templates, _dense_starts, _shares, full_texts, scan_licences
 from jobmart.llm.main_text import extract_main_text, main_text, minimum_cut
 from jobmart.llm.pieces import Pieces, decode_pieces, encode_pieces
 from jobmart.llm.toxicity import fit_toxicity, score_toxicity
@@ -148,6 +148,46 @@ def test_common_licence_lines_give_one_row_each(spark):
     assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate(lines.values()))
 
 
+def test_full_licence_texts_are_found_at_their_place(spark):
+    texts = full_texts()
+    before, after = "Some words before.\n\n", "\n\nOther words follow here."
+    # In the third copy one word in 45 is another one.
+    changed = [" ".join("other" if k % 45 == 9 else w for k, w in enumerate(t.split())) for _, t in texts]
+    rows = [(3 * i + k, before + t + after) for i, (_, text) in enumerate(texts) for k, t in enumerate((text, text.upper(), changed[i]))]
+    rows.append((1000, before + texts[0][1] + after * 3 + texts[-1][1]))
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    whole = {r.doc_id: r for r in found if r.doc_id < 1000}
+    assert len(whole) == sum(r.doc_id < 1000 for r in found) == 3 * len(texts)
+    for i, (licence, text) in enumerate(texts):
+        assert [whole[3 * i + k].licence for k in range(3)] == [licence] * 3
+        r = whole[3 * i]
+        assert r.contained == 1 and text.strip().startswith(rows[3 * i][1][r.start : r.end]) and r.end - r.start > len(text.strip()) - 3
+    assert sorted(r.licence for r in found if r.doc_id == 1000) == sorted((texts[0][0], texts[-1][0]))
+
+
+def test_windows_equal_containment_at_every_place():
+    """Every window that holds enough of a template, counted one by one."""
+    draw = np.random.default_rng(5)
+    templates = Templates.of([("a", "w1 w2 w3 w4 w1 w2 w3 w9"), ("b", " ".join(f"w{k}" for k in range(12))), ("c", "w5 w6 w7"), ("d", "w2 w3 w4 w5 w6 w7 w8 w9")])
+    for length in (1, 3, 9, 40, 400):
+        for _ in range(20):
+            text = draw.choice(templates.known, length)
+            for _ in range(length // 12):
+                copied = templates.triples[draw.integers(4)]
+                at = draw.integers(length)
+                text[at : at + len(copied)] = copied[: length - at]
+            for group in templates.groups:
+                dense = set()
+                hits = np.flatnonzero(np.isin(text, group.known))
+                for first, last in _dense_starts(hits, group, length):
+                    dense |= set(range(first, last + 1))
+                size = min(group.width, length)
+                for i in group.members:
+                    exact = [np.isin(templates.triples[i], text[s : s + size]).mean() for s in range(length - size + 1)]
+                    assert np.allclose(_shares(templates.triples[i], text, size), exact)
+                    assert {s for s, share in enumerate(exact) if share >= CONTAINED} <= dense
+
+
 def test_pieces_equal_the_model_and_round_trip(spark, sf_small):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=model)
