@@ -10,13 +10,14 @@ resumes where it left off, without losing or re-applying a delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ..functions import clean_tokens, parse_post_date
+from ..functions import clean_tokens, parse_amounts, parse_post_date
 from ..operators.merge import upsert_newer
+from ..plans.cleanse import STANDARD_RULES
 from ..plans.entities import ENTITIES, INGESTION_DATE, SOURCE_FILE
 from ..sources.feeds import FILE_DATE, FeedSchema
 from ..session import materialize
@@ -212,3 +213,78 @@ def weekly_skill_demand(spark: SparkSession, landing: str, out: str, checkpoint:
 def weekly_skill_demand_result(spark: SparkSession, out: str) -> DataFrame:
     stored = _stored(spark, out, WEEKLY_SCHEMA)
     return stored.groupBy("week", "skill").agg(F.sum("rows").cast("long").alias("rows"))
+
+
+# ---------------------------------------------------------------- priced postings
+
+ARRIVAL_SCHEMA = "job_no long, sal_no long, pay_text string, day date"
+PRICED_SCHEMA = "job_id long, salary_id long, announced_date date, pay_texts array<string>"
+ARRIVALS_SUFFIX = "_arrivals"
+
+
+def _all_texts(arrays: str) -> Column:
+    return F.array_sort(F.array_distinct(F.flatten(F.collect_list(arrays))))
+
+
+def _first_meetings(jobs: DataFrame, pay: DataFrame, days: int) -> DataFrame:
+    """For each job and salary id the first date on which their rows meet, with the pay texts that meet then."""
+    near = (jobs["sal_no"] == pay["_sal"]) & (F.abs(F.datediff(jobs["day"], pay["_day"])) <= days)
+    met = jobs.join(pay, near).select(
+        F.col("job_no").alias("job_id"), F.col("sal_no").alias("salary_id"), F.greatest("day", "_day").alias("announced_date"), "pay_texts"
+    )
+    return _earliest(met)
+
+
+def _earliest(met: DataFrame) -> DataFrame:
+    by_day = met.groupBy("job_id", "salary_id", "announced_date").agg(_all_texts("pay_texts").alias("pay_texts"))
+    first = by_day.groupBy("job_id", "salary_id").agg(F.min(F.struct("announced_date", "pay_texts")).alias("_first"))
+    return first.select("job_id", "salary_id", "_first.*")
+
+
+def priced_postings(
+    spark: SparkSession, job_landing: str, pay_landing: str, out: str, checkpoint: str, days: int = WATERMARK_DAYS, deliveries_per_batch: int = 1
+) -> None:
+    """Announce each pair of job and salary id once both have arrived, at most ``days`` apart and in either order.
+
+    Both landing folders feed one stream, so one checkpoint holds how far each
+    was read. A batch stores its rows, and meets them with stored rows of the
+    days around it. Rows without a job id, salary id or amount are ignored. If
+    one feed runs ahead of the other, or a date is spread over several batches,
+    a later batch may add to a pair; ``priced_postings_result`` puts them together.
+    """
+    arrivals = f"{out}{ARRIVALS_SUFFIX}"
+    jobs = read_landing_stream(spark, job_landing, ENTITIES["jobs"].feed, deliveries_per_batch)
+    pay = read_landing_stream(spark, pay_landing, ENTITIES["salaries"].feed, deliveries_per_batch)
+    day, none = F.col(FILE_DATE).alias("day"), F.lit(None)
+    jobs = jobs.filter("job_no IS NOT NULL").select("job_no", "sal_no", none.cast("string").alias("pay_text"), day)
+    pay = pay.filter(F.coalesce(*parse_amounts(F.col("pay_text"), STANDARD_RULES.amount_noise)).isNotNull())
+    both = jobs.union(pay.select(none.cast("long"), "sal_no", "pay_text", day)).filter("sal_no IS NOT NULL")
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        priced = rows.filter("job_no IS NULL").groupBy(F.col("sal_no").alias("_sal"), F.col("day").alias("_day"))
+        return rows.filter("job_no IS NOT NULL").select("job_no", "sal_no", "day"), priced.agg(F.collect_set("pay_text").alias("pay_texts"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(batch.distinct())
+        first, last = new.agg(F.min("day"), F.max("day")).first()
+        if first is None:
+            return
+        around = F.col("day").between(F.date_sub(F.lit(first), days), F.date_add(F.lit(last), days))
+        old = _stored(spark, arrivals, ARRIVAL_SCHEMA).filter((F.col(BATCH) < batch_id) & around).drop(BATCH)
+        (new_jobs, new_pay), (old_jobs, old_pay) = sides(new), sides(old)
+        met = _first_meetings(new_jobs, new_pay.union(old_pay), days).union(_first_meetings(old_jobs, new_pay, days))
+        known = _stored(spark, out, PRICED_SCHEMA).filter(F.col(BATCH) < batch_id)
+        known = known.groupBy(F.col("job_id").alias("_job"), F.col("salary_id").alias("_sal")).agg(F.min("announced_date").alias("_since"))
+        met = _earliest(met)
+        told = (met["job_id"] == known["_job"]) & (met["salary_id"] == known["_sal"]) & (known["_since"] < met["announced_date"])
+        # Stored first, because the write below replaces files under the folder that is read here.
+        fresh = materialize(met.join(known, told, "left_anti"))
+        _store_batch(new, arrivals, batch_id)
+        _store_batch(fresh, out, batch_id)
+
+    _run(both, handle, checkpoint)
+
+
+def priced_postings_result(spark: SparkSession, out: str) -> DataFrame:
+    """One row per announced pair: the first date on which they met and the pay texts that met then."""
+    return _earliest(_stored(spark, out, PRICED_SCHEMA).drop(BATCH))
