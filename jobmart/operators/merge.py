@@ -115,22 +115,17 @@ def scd2(
     return closed.unionByName(scd2_open(source.select(*attrs), as_of))
 
 
-def upsert_newer(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str], date_col: str) -> DataFrame:
-    """Upsert a batch of deliveries so that each key keeps the rows of its newest delivery.
+def newer_rows(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str], date_col: str) -> DataFrame:
+    """The rows of a batch of deliveries to upsert so that each key keeps the rows of its newest delivery.
 
-    Equal to applying the batch's deliveries in ascending ``date_col`` order,
-    and also idempotent and order-independent: replaying a batch, or a batch
-    arriving after a newer one, leaves the same table. A key's stored rows
-    give way when the batch holds a delivery of that key at least as new.
+    Upserting them equals applying the batch's deliveries in ascending
+    ``date_col`` order, and is also idempotent and order-independent: replaying
+    a batch, or a batch arriving after a newer one, leaves the same table.
     """
     newest = latest_rows_per_key(batch, keys, date_col)
     if existing is None:
         return newest
     k = list(keys)
-    b_dates = suffixed(newest.groupBy(*k).agg(F.max(date_col).alias("_bd")), k, "_b")
-    e_dates = suffixed(existing.groupBy(*k).agg(F.max(date_col).alias("_ed")), k, "_e")
-    kept = existing.join(b_dates, null_safe_match(existing, b_dates, k, [f"{c}_b" for c in k]), "left")
-    kept = kept.filter(F.col("_bd").isNull() | (F.col(date_col) > F.col("_bd"))).select(*existing.columns)
-    taken = newest.join(e_dates, null_safe_match(newest, e_dates, k, [f"{c}_e" for c in k]), "left")
-    taken = taken.filter(F.col("_ed").isNull() | (F.col(date_col) >= F.col("_ed"))).select(*existing.columns)
-    return kept.unionByName(taken)
+    stored = suffixed(existing.select(*quoted([*k, date_col])), [*k, date_col], "_e")
+    same = null_safe_match(newest, stored, k, [f"{c}_e" for c in k])
+    return newest.join(stored, same & (stored[f"{date_col}_e"] > newest[date_col]), "left_anti")

@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions import clean_tokens, parse_amounts, parse_post_date
-from ..operators.merge import upsert_newer
+from ..operators.merge import newer_rows
 from ..plans.cleanse import STANDARD_RULES
 from ..plans.entities import ENTITIES, INGESTION_DATE, SOURCE_FILE
 from ..sources.feeds import FILE_DATE, FeedSchema
 from ..session import materialize
-from ..sources.tables import exists, read_table, rewrite_table
+from ..sources.tables import exists, read_table, upsert_partitions
 
 BATCH = "batch_id"
 WATERMARK_DAYS = 30
@@ -73,7 +73,8 @@ def ingest_jobs(
     """Upsert every new delivery of the landing folder into the raw jobs table at ``table``.
 
     A micro-batch may hold several deliveries: the upsert keeps, per key, the
-    rows of its newest delivery, which equals applying them one by one.
+    rows of its newest delivery, which equals applying them one by one. Only the
+    date partitions that a batch touches are written again.
     """
     jobs = ENTITIES["jobs"]
 
@@ -81,8 +82,8 @@ def ingest_jobs(
         rows = batch.select(
             *jobs.feed.names, F.lit(label).cast("string").alias(SOURCE_FILE), F.col(FILE_DATE).alias(INGESTION_DATE)
         )
-        merged = upsert_newer(read_table(spark, table), rows, list(jobs.feed_key), INGESTION_DATE)
-        rewrite_table(spark, merged, table, [INGESTION_DATE])
+        fresh = materialize(newer_rows(read_table(spark, table), rows, jobs.feed_key, INGESTION_DATE))
+        upsert_partitions(spark, fresh, table, list(jobs.feed_key), INGESTION_DATE)
 
     _run(read_landing_stream(spark, landing, jobs.feed, deliveries_per_batch), handle, checkpoint)
 

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from jobmart.operators.keys import assign_keys
-from jobmart.operators.merge import replace_children, scd1, scd2, scd2_open, upsert_newer
+from jobmart.operators.merge import newer_rows, replace_children, scd1, scd2, scd2_open
 from jobmart.operators.positions import dense_positions, exclusive_running_sum
 from jobmart.operators.ranking import group_quantiles, top_k_per_group
 
@@ -92,7 +92,11 @@ def test_scd2_closes_and_opens_versions(spark):
     assert same.filter("id = 1").count() == 2
 
 
-def test_upsert_newer_is_order_independent(spark):
+def test_upserts_of_newer_rows_are_order_independent(spark):
+    def upsert_newer(existing, batch, keys, day):
+        fresh = newer_rows(existing, batch, keys, day)
+        return fresh if existing is None else scd1(existing, fresh, keys)
+
     schema = "k bigint, v string, d date"
     a = spark.createDataFrame([(1, "a1", dt.date(2026, 1, 1)), (2, "b1", dt.date(2026, 1, 1))], schema)
     b = spark.createDataFrame([(1, "a2", dt.date(2026, 1, 2)), (1, "a2", dt.date(2026, 1, 2))], schema)
