@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 
+from jobmart.operators.keys import assign_keys
 from jobmart.operators.merge import refresh
 
 
@@ -15,6 +17,16 @@ def shuffles_of(df: DataFrame, column: str) -> int:
     return len(re.findall(rf"\(\d+\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#", plan))
 
 
+@pytest.mark.parametrize("parent", [None, ["job"]])
+def test_rows_are_shuffled_once_to_get_their_keys(spark, parent):
+    rows = [(1, "a", "long text"), (1, "a", "other text"), (None, "b", None), (2, None, "x")]
+    source = spark.createDataFrame(rows, "job bigint, skill string, body string")
+    existing = spark.createDataFrame([(5, 1, "a"), (2, None, "b")], "k bigint, job bigint, skill string")
+    keyed = assign_keys(existing, source, ["job", "skill"], "k", issued=7, parent_keys=parent)
+    assert shuffles_of(keyed, "body") == 1
+    assert {(r["body"], r["k"]) for r in keyed.collect()} == {("long text", 5), ("other text", 8), (None, 2), ("x", 9)}
+
+
 def test_a_refresh_of_every_key_shuffles_no_rows(spark):
     stored = spark.createDataFrame([(1, "old"), (None, "old")], "k bigint, body string")
     new = spark.createDataFrame([(None, "new"), (1, "new"), (3, "new")], "k bigint, body string")
