@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from jobmart.plans.load import LayerLoader
 from jobmart.plans.maintenance import load_missed_delivery, partition_figures
 from jobmart.plans.posting_records import store_posting_records
 from jobmart.plans.retention import expire_postings
-from jobmart.sources.tables import Layout, LoadStopped, attach_layers
+from jobmart.sources.tables import Layout, LoadStopped, attach_layers, table_version
 
 D1, D2, D3 = (dt.date(2026, 1, d) for d in (5, 6, 7))
 ROWS = {
@@ -45,6 +46,18 @@ def _without(d, day):
     return Deliveries(d.spark, {n: f.filter(f.file_date != day) for n, f in d.feeds.items()}, d.fixes)
 
 
+def test_a_first_load_leaves_only_files_in_use(spark, deliveries, tmp_path):
+    loader = LayerLoader(spark, Layout(str(tmp_path), "room_test_"), deliveries)
+    loader.load_all()
+    unused = []
+    for layer, _, e in loader.tables():
+        path = loader.path(e, layer)
+        used = table_version(spark, path).folders
+        stored = {str(f.parent.relative_to(path)) for f in Path(path).glob("_write=*/**/*.parquet")}
+        unused += stored - set(used)
+    assert not unused
+
+
 def _contents(loader):
     return {table: sorted(map(str, loader.read(e, layer).collect())) for layer, table, e in loader.tables()}
 
