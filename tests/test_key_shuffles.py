@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from jobmart.operators.keys import assign_keys
 from jobmart.operators.merge import refresh
+from jobmart.sources.tables import data_files, merge_small_files, read_table, rewrite_table
 
 
 def shuffles_of(df: DataFrame, column: str) -> int:
@@ -17,6 +18,17 @@ def shuffles_of(df: DataFrame, column: str) -> int:
     return len(re.findall(rf"\(\d+\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#", plan))
 
 
+def test_a_partition_of_several_files_is_merged_into_as_many_as_it_needs(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.range(4000).selectExpr("id", "sha2(string(id), 256) AS body", "DATE'2026-01-05' AS day").repartition(16)
+    rewrite_table(spark, rows, path, ["day"], gather=False)
+    ((count, size),) = data_files(spark, path).values()
+    assert count == 16
+    merge_small_files(spark, path, file_bytes=-(-size // 8))
+    assert [n for n, _ in data_files(spark, path).values()] == [8]
+    assert read_table(spark, path).distinct().count() == 4000
+
+
 @pytest.mark.parametrize("parent", [None, ["job"]])
 def test_rows_are_shuffled_once_to_get_their_keys(spark, parent):
     rows = [(1, "a", "long text"), (1, "a", "other text"), (None, "b", None), (2, None, "x")]
