@@ -41,7 +41,8 @@ def top_skills_per_title(spark: SparkSession, root: str, k: int = 5) -> DataFram
     titles = s.processed("jobs").select("job_id", "job_title").distinct()
     tokens = skill_rows(s.processed("skills")).distinct().withColumnRenamed("job_id", "_jid")
     pairs = titles.join(tokens, titles["job_id"] == tokens["_jid"], "inner")
-    agg = pairs.groupBy("job_title", "skill").agg(F.countDistinct("job_id").cast("long").alias("jobs"))
+    # Each job meets each of its titles and skills once, so rows are jobs and no ids need to be kept to count them.
+    agg = pairs.groupBy("job_title", "skill").agg(F.count("*").alias("jobs"))
     ranked = top_k_per_group(agg, ["job_title"], [F.col("jobs").desc(), F.col("skill").asc()], k)
     return ranked.select("job_title", "skill", "jobs", F.col("rank").cast("int"))
 
