@@ -6,9 +6,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.operators.keys import assign_keys
 from jobmart.operators.merge import refresh
+from jobmart.plans.posting_records import ATTRIBUTES, wide_postings
 from jobmart.sources.tables import data_files, merge_small_files, read_table, rewrite_table
 
 
@@ -47,3 +49,18 @@ def test_a_refresh_of_every_key_shuffles_no_rows(spark):
     assert {tuple(r) for r in merged.collect()} == {(None, "new"), (1, "new"), (3, "new")}
     kept = refresh(stored, new.filter("k = 3"), ["k"], new.filter("k IS NOT NULL"))
     assert {tuple(r) for r in kept.collect()} == {(None, "old"), (3, "new")}
+
+
+def test_wide_postings_move_descriptions_once(spark):
+    names = {"jobs": "job", "companies": "company", "locations": "location", "salaries": "salary", "descriptions": "description"}
+    facts = spark.range(3).select(*(F.col("id").alias(f"dim_{n}_key") for n in names.values()), F.lit(None).cast("date").alias("post_date"))
+    dims = {n: spark.range(3).select(F.col("id").alias(f"dim_{k}_key"), *(F.col("id").alias(c) for c in ATTRIBUTES[n])) for n, k in names.items()}
+    dims["skills"] = spark.createDataFrame([(1, "Go")], "job_id bigint, skill string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = wide_postings(facts, dims)
+        assert shuffles_of(wide, "description_text") == 1
+        assert wide.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
