@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.keys import assign_keys
 from jobmart.operators.merge import refresh
+from jobmart.plans.layers import row_counts
 from jobmart.plans.posting_records import ATTRIBUTES, wide_postings
 from jobmart.sources.tables import data_files, merge_small_files, read_table, rewrite_table
 
@@ -64,3 +65,11 @@ def test_wide_postings_move_descriptions_once(spark):
         assert wide.count() == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_tables_are_compared_without_moving_their_texts(spark):
+    before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "")], "k bigint, body string")
+    after = spark.createDataFrame([("a", 1), ("", 2), ("", 3)], "body string, k bigint")
+    counts = row_counts(before, after)
+    assert shuffles_of(counts, "body") == 0
+    assert sorted((r["_b"], r["_a"]) for r in counts.collect()) == [(0, 1), (1, 0), (1, 1), (2, 1)]
