@@ -58,6 +58,14 @@ def test_a_first_load_leaves_only_files_in_use(spark, deliveries, tmp_path):
     assert not unused
 
 
+def _unused(loader, entity, layer):
+    """Data files of a table outside the folders of its current state."""
+    path = Path(loader.path(entity, layer))
+    version = table_version(loader.spark, str(path))
+    folders = version.folders if version else ()
+    return [f for f in path.rglob("*.parquet") if str(f.parent.relative_to(path)) not in folders]
+
+
 def _contents(loader):
     return {table: sorted(map(str, loader.read(e, layer).collect())) for layer, table, e in loader.tables()}
 
@@ -73,6 +81,7 @@ def test_a_missed_delivery_replaces_newer_rows_and_keeps_keys(spark, deliveries,
 
     before = keys()
     replaced = load_missed_delivery(loader, D1, dt.date(2026, 2, 1)).collect()
+    assert not any(_unused(loader, e, layer) for layer, _, e in loader.tables())
     assert sorted(tuple(r) for r in replaced) == [
         ("raw_jobs", 1, D2, 1),
         ("raw_locations", 5, D3, 1),
