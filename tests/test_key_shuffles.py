@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.keys import assign_keys
+from jobmart.operators.keys import assign_keys, keys_from_history, keys_granted
 from jobmart.operators.merge import refresh
 from jobmart.plans.layers import row_counts
 from jobmart.plans.posting_records import ATTRIBUTES, wide_postings
@@ -52,6 +52,25 @@ def test_a_refresh_of_every_key_shuffles_no_rows(spark):
     assert {tuple(r) for r in kept.collect()} == {(None, "old"), (3, "new")}
 
 
+def test_keys_of_a_history_are_summed_per_parent_and_load(spark):
+    # Job 1 loses "b" in the second load and gets it back in the third, with a new key.
+    changes = [(1, "a", 1, 2), (1, "b", 1, 1), (None, "c", 1, 1), (1, "a", 2, 1), (1, "a", 3, 2), (1, "b", 3, 1), (2, None, 3, 1)]
+    changes = spark.createDataFrame(changes, "job bigint, skill string, run int, n bigint")
+    granted = keys_granted(changes, changes.select("job", "run"), ["job", "skill"], ["job"])
+    assert sorted(r["issued"] for r in granted.issued.collect()) == [1, 1, 2, 3]
+    rows = spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (1, "b", "x"), (None, "c", "x"), (2, None, "x")], "job bigint, skill string, body string")
+    keyed = keys_from_history(rows, granted, ["job", "skill"], ["job"], "k")
+    assert {tuple(r) for r in keyed.collect()} == {(2, 1, "a", "x"), (5, 1, "a", "y"), (6, 1, "b", "x"), (1, None, "c", "x"), (7, 2, None, "x")}
+
+
+def test_tables_are_compared_without_moving_their_texts(spark):
+    before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "")], "k bigint, body string")
+    after = spark.createDataFrame([("a", 1), ("", 2), ("", 3)], "body string, k bigint")
+    counts = row_counts(before, after)
+    assert shuffles_of(counts, "body") == 0
+    assert sorted((r["_b"], r["_a"]) for r in counts.collect()) == [(0, 1), (1, 0), (1, 1), (2, 1)]
+
+
 def test_wide_postings_move_descriptions_once(spark):
     names = {"jobs": "job", "companies": "company", "locations": "location", "salaries": "salary", "descriptions": "description"}
     facts = spark.range(3).select(*(F.col("id").alias(f"dim_{n}_key") for n in names.values()), F.lit(None).cast("date").alias("post_date"))
@@ -65,11 +84,3 @@ def test_wide_postings_move_descriptions_once(spark):
         assert wide.count() == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-
-
-def test_tables_are_compared_without_moving_their_texts(spark):
-    before = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "")], "k bigint, body string")
-    after = spark.createDataFrame([("a", 1), ("", 2), ("", 3)], "body string, k bigint")
-    counts = row_counts(before, after)
-    assert shuffles_of(counts, "body") == 0
-    assert sorted((r["_b"], r["_a"]) for r in counts.collect()) == [(0, 1), (1, 0), (1, 1), (2, 1)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,20 @@ def _unused(loader, entity, layer):
     return [f for f in path.rglob("*.parquet") if str(f.parent.relative_to(path)) not in folders]
 
 
+def test_large_dimensions_take_turns(spark, deliveries, tmp_path):
+    loader = LayerLoader(spark, Layout(str(tmp_path), "turns_test_"), deliveries)
+    running, together = set(), []
+
+    def step(e):
+        running.add(e.name)
+        time.sleep(0.1)
+        together.append({"descriptions", "skills"} <= running)
+        running.discard(e.name)
+
+    loader.each_dimension(step)
+    assert together == [False] * 6
+
+
 def _contents(loader):
     return {table: sorted(map(str, loader.read(e, layer).collect())) for layer, table, e in loader.tables()}
 
