@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from jobmart.functions import parse_post_date
+from jobmart.functions import parse_post_date, skill_tokens
 
 
 def _plan(df) -> str:
@@ -15,3 +15,10 @@ def test_only_texts_of_a_layouts_shape_are_parsed_as_dates(spark):
     assert [str(r["day"]) for r in parsed.collect()] == ["None", "None", "2020-02-03", "2021-03-05", "2021-03-05"]
     plan = _plan(parsed)
     assert plan.count("RLIKE") >= plan.count("gettimestamp") > 0
+
+
+def test_skill_lists_are_split_in_one_pass(spark):
+    df = spark.createDataFrame([("Python, SQL;a|b /c",)], "skills string")
+    found = df.select(skill_tokens("skills").alias("tokens"))
+    assert found.first()["tokens"] == ["Python", "", "SQL", "a", "b", "", "c"]
+    assert _plan(found).count("regexp_replace") == 1
