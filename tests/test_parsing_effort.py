@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from jobmart.functions import parse_post_date, skill_tokens
+from jobmart.functions.money import parse_amounts
 
 
 def _plan(df) -> str:
@@ -17,6 +18,14 @@ def test_only_texts_of_a_layouts_shape_are_parsed_as_dates(spark):
     assert plan.count("RLIKE") >= plan.count("gettimestamp") > 0
 
 
+def test_an_amount_is_cleaned_once_for_each_part(spark):
+    df = spark.createDataFrame([("PHP 20-30 per month",), ("5d",), ("$1e3",)], "pay string")
+    low, high = parse_amounts("pay")
+    found = df.select(low.alias("low"), high.alias("high"))
+    assert [tuple(r) for r in found.collect()] == [(20.0, 30.0), (None, None), (1000.0, None)]
+    assert _plan(found).count("regexp_replace") <= 8
+
+
 def test_skill_lists_are_split_in_one_pass(spark):
     df = spark.createDataFrame([("Python, SQL;a|b /c",)], "skills string")
     found = df.select(skill_tokens("skills").alias("tokens"))
