@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions import clean_token, normalized_name
 from ..operators.graph import connected_components, star_edges
 from ..operators.ranking import top_k_per_group
+from ..session import materialize
 from .backfill import Snapshot
 
 
@@ -110,10 +111,21 @@ def one_permutation_signature(hashes: np.ndarray) -> np.ndarray:
     return sig.astype(np.int64)
 
 
+def run_hashes(word_hashes: np.ndarray) -> np.ndarray:
+    """One hash for each run of five words of a text (for 1-4 words, one for all of them), from the hashes of its words."""
+    h = np.asarray(word_hashes, dtype=np.int64).astype(np.uint64)
+    width = min(SHINGLE_WORDS, len(h))
+    runs = np.zeros(len(h) - width + 1, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        for i in range(width):
+            runs = _mix(runs ^ h[i : len(h) - width + 1 + i])
+    return runs.astype(np.int64)
+
+
 @F.pandas_udf(T.ArrayType(T.LongType()))
-def minhash_signature(hashes: pd.Series) -> pd.Series:
-    """MinHash signature of each set of 64-bit shingle hashes."""
-    return pd.Series([one_permutation_signature(h) for h in hashes])
+def minhash_signature(word_hashes: pd.Series) -> pd.Series:
+    """MinHash signature of each text's runs of five words, from the 64-bit hashes of its words in order."""
+    return pd.Series([one_permutation_signature(run_hashes(h)) for h in word_hashes])
 
 
 def near_duplicate_pairs(descriptions: DataFrame, threshold: float = NEAR_COPY_SIMILARITY) -> DataFrame:
@@ -124,34 +136,35 @@ def near_duplicate_pairs(descriptions: DataFrame, threshold: float = NEAR_COPY_S
     rows find a 0.8-similar pair with probability above 0.999), and every
     candidate is verified with its exact Jaccard index.
     """
-    rows = descriptions.filter(F.col("job_id").isNotNull()).select("job_id", "description_text")
-    rows = rows.withColumn("_t", _text_key("description_text"))
+    rows = descriptions.filter("job_id IS NOT NULL").select("job_id", _text_key("description_text").alias("_t"), "description_text")
+    # Read three times below: for the signatures, the jobs of a text, and the texts of the candidates.
+    rows = materialize(rows)
     jobs_of_text = rows.select("_t", "job_id").distinct()
-    # Words are split before the de-duplication, so the shingle lambda reads a
-    # stored column instead of re-running the split for every window.
-    texts = rows.select("_t", words("description_text").alias("_w")).dropDuplicates(["_t"])
-    texts = texts.select("_t", shingles("_w").alias("_sh")).filter(F.size("_sh") > 0)
-    hashed = texts.select("_t", "_sh", F.transform("_sh", lambda s: F.xxhash64(s)).alias("_h"))
-    signed = hashed.select("_t", minhash_signature("_h").alias("_sig"))
-    bands = signed.select(
+    worded = rows.filter(F.col("description_text").rlike(r"[\p{L}\p{N}]")).select("_t", "description_text")
+    word_hashes = F.transform(words("description_text"), lambda w: F.xxhash64(w))
+    signed = worded.dropDuplicates(["_t"]).select("_t", minhash_signature(word_hashes).alias("_sig"))
+    bands = materialize(signed.select(
         "_t",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(F.slice("_sig", b * ROWS_PER_BAND + 1, ROWS_PER_BAND)))
         ).alias("_band", "_bucket"),
-    )
+    ))
     a = bands.select(F.col("_t").alias("_ta"), "_band", "_bucket")
     b = bands.select(F.col("_t").alias("_tb"), "_band", "_bucket")
-    cands = a.join(b, ["_band", "_bucket"]).filter(F.col("_ta") < F.col("_tb")).select("_ta", "_tb").distinct()
+    cands = materialize(a.join(b, ["_band", "_bucket"]).filter(F.col("_ta") < F.col("_tb")).select("_ta", "_tb").distinct())
+    # Shingles are several times as large as their text, so only candidates get them again.
+    compared = cands.select(F.explode(F.array("_ta", "_tb")).alias("_t")).distinct()
+    # Words are split before the de-duplication, so the shingle lambda reads a
+    # stored column instead of re-running the split for every window.
+    split = worded.join(compared, "_t", "left_semi").select("_t", words("description_text").alias("_w"))
+    texts = split.dropDuplicates(["_t"]).select("_t", shingles("_w").alias("_sh"))
     sa = texts.select(F.col("_t").alias("_ta"), F.col("_sh").alias("_sa"))
     sb = texts.select(F.col("_t").alias("_tb"), F.col("_sh").alias("_sb"))
-    scored = cands.join(sa, "_ta").join(sb, "_tb").select(
-        "_ta",
-        "_tb",
-        (F.size(F.array_intersect("_sa", "_sb")) / F.size(F.array_union("_sa", "_sb"))).alias("similarity"),
-    )
+    scored = cands.join(sa, "_ta").join(sb, "_tb").select("_ta", "_tb", F.size(F.array_intersect("_sa", "_sb")).alias("_both"), F.size("_sa").alias("_na"), F.size("_sb").alias("_nb"))
+    scored = scored.select("_ta", "_tb", (F.col("_both") / (F.col("_na") + F.col("_nb") - F.col("_both"))).alias("similarity"))
     close = scored.filter(F.col("similarity") >= threshold)
     # Distinct texts that are near copies, plus each text with itself (identical descriptions).
-    same = texts.select(F.col("_t").alias("_ta"), F.col("_t").alias("_tb"), F.lit(1.0).alias("similarity"))
+    same = bands.filter("_band = 0").select(F.col("_t").alias("_ta"), F.col("_t").alias("_tb"), F.lit(1.0).alias("similarity"))
     text_pairs = close.unionByName(same)
     ja = jobs_of_text.select(F.col("_t").alias("_ta"), F.col("job_id").alias("_ja"))
     jb = jobs_of_text.select(F.col("_t").alias("_tb"), F.col("job_id").alias("_jb"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from jobmart.functions import parse_post_date, skill_tokens
 from jobmart.functions.money import parse_amounts
+from jobmart.plans.text_match import near_duplicate_pairs, run_hashes
 
 
 def _plan(df) -> str:
@@ -31,3 +34,18 @@ def test_skill_lists_are_split_in_one_pass(spark):
     found = df.select(skill_tokens("skills").alias("tokens"))
     assert found.first()["tokens"] == ["Python", "", "SQL", "a", "b", "", "c"]
     assert _plan(found).count("regexp_replace") == 1
+
+
+def test_runs_of_words_hash_alike_only_if_equal():
+    hashes = np.arange(1, 9)
+    runs = run_hashes(hashes)
+    assert len(set(runs)) == 4 and list(run_hashes(hashes[1:])) == list(runs[1:])
+    assert len(run_hashes(hashes[:3])) == 1 and run_hashes(hashes[:5])[0] != run_hashes(hashes[:5][::-1])[0]
+
+
+def test_signatures_are_computed_once(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, text), (2, f"{text} more"), (3, text), (4, "..."), (5, None), (6, "...")]
+    pairs = near_duplicate_pairs(spark.createDataFrame(rows, "job_id long, description_text string"))
+    assert {(r["job_a"], r["job_b"]): round(r["similarity"], 4) for r in pairs.collect()} == {(1, 2): 0.973, (1, 3): 1.0, (2, 3): 0.973}
+    assert "minhash_signature" not in _plan(pairs)
