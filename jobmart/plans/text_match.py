@@ -217,12 +217,13 @@ def skill_mentions(descriptions: DataFrame, skills: DataFrame) -> DataFrame:
     """
     vocabulary = skills.select(clean_token(F.col("skill")).alias("skill")).filter("skill <> ''").distinct()
     texts = descriptions.filter("job_id is not null").select("job_id", F.explode(F.split(F.lower("description_text"), " ")).alias("part"))
-    parts = texts.filter("part <> ''").groupBy("job_id", "part").agg(F.count("*").alias("times"))
+    parts = texts.filter("part <> ''")
     longest = vocabulary.agg(F.max(F.length("skill"))).first()[0] or 0
     spots = parts.select("part").distinct().select("part", F.inline(whole_word_substrings(F.col("part"), F.lit(longest))))
     found = spots.join(vocabulary, "skill").groupBy("part", "skill").agg(F.collect_list("begin").alias("begins"))
     found = found.select("part", "skill", _without_overlaps(F.col("begins"), F.length("skill")).alias("n"))
-    return parts.join(found, "part").groupBy("job_id", "skill").agg(F.sum(F.col("times") * F.col("n")).cast("long").alias("mentions"))
+    # Only the few parts with a skill are held in memory; the parts of all texts pass by them unsorted.
+    return parts.join(found.hint("shuffle_hash"), "part").groupBy("job_id", "skill").agg(F.sum("n").cast("long").alias("mentions"))
 
 
 def description_skill_mentions(spark: SparkSession, root: str) -> DataFrame:

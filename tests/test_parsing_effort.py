@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from jobmart.functions import parse_post_date, skill_tokens
 from jobmart.functions.money import parse_amounts
-from jobmart.plans.text_match import near_duplicate_pairs, run_hashes
+from jobmart.plans.text_match import near_duplicate_pairs, run_hashes, skill_mentions
 
 
 def _plan(df) -> str:
@@ -49,3 +50,10 @@ def test_signatures_are_computed_once(spark):
     pairs = near_duplicate_pairs(spark.createDataFrame(rows, "job_id long, description_text string"))
     assert {(r["job_a"], r["job_b"]): round(r["similarity"], 4) for r in pairs.collect()} == {(1, 2): 0.973, (1, 3): 1.0, (2, 3): 0.973}
     assert "minhash_signature" not in _plan(pairs)
+
+
+def test_parts_of_texts_are_not_gathered_for_each_job(spark):
+    texts = spark.createDataFrame([(1, "sql and SQL, sql"), (1, "sql"), (2, "nosql")], "job_id long, description_text string")
+    found = skill_mentions(texts, spark.createDataFrame([("SQL",), ("and",)], "skill string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "and", 1), (1, "sql", 4)]
+    assert "Aggregate [job_id#" in _plan(found) and ", part#" not in _plan(found).split("Aggregate [job_id#")[-1].split("]")[0]
